@@ -10,19 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layouts accepted for day/month/year text: separator '/', '-' or a space, the
-# month as a number, a short name or a full name.
-DAY_MONTH_YEAR_FORMATS = (
-    "d/M/yyyy",
-    "d-M-yyyy",
-    "d M yyyy",
-    "d/MMM/yyyy",
-    "d-MMM-yyyy",
-    "d MMM yyyy",
-    "d/MMMM/yyyy",
-    "d-MMMM-yyyy",
-    "d MMMM yyyy",
-)
+# Layouts accepted for day/month/year text once '-' and ' ' separators are
+# written as '/': the month as a number, a short name or a full name.
+DAY_MONTH_YEAR_FORMATS = ("d/M/yyyy", "d/MMM/yyyy", "d/MMMM/yyyy")
 
 
 def _col(c: Column | str) -> Column:
@@ -56,7 +46,7 @@ def parse_day_month_year(c: Column | str, n: int | None = None) -> Column:
     ``n`` limits the parse to the first n characters, which drops a trailing
     time of day such as ``27/12/2021 17:12:28``.
     """
-    text = prefix(c, n)
+    text = F.translate(prefix(c, n), "- ", "//")
     return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DAY_MONTH_YEAR_FORMATS])
 
 

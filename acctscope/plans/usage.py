@@ -118,7 +118,7 @@ def usage_frame(
     ``_base_row`` is true on exactly one row per cleaned account line, so the
     account count before the sports fan-out can be read from the same table.
     """
-    key = (lambda c: normalize_email(c)) if normalized else exact_key
+    key = normalize_email if normalized else exact_key
     items = _same_order_key(attachments(tables, sports_together))
     profile = email_profile(items, key=key, drop_null_keys=normalized)
     base = account_base_frame(tables["account_export"]).drop("last_login")

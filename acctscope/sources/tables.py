@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Name of the struct column that holds (file, row) for ordering.
 ROW_ORDER = "_row_order"
 
-# Every table this library reads, with the columns it uses from each.
+# Every table this library reads, column by column. All columns are text as
+# exported except the numeric ids and counts.
+_BIGINT = {"customer_number", "booking_id", "attendee_count", "order_id"}
 TABLES = {
     "account_export": ["user_id", "email", "created_date", "last_login", "display_name"],
     "account_snapshots": ["source", "user_id", "email", "created_date", "last_login"],
@@ -35,13 +38,22 @@ TABLES = {
 }
 
 
+def table_schema(name: str) -> T.StructType:
+    """Declared schema of a known table (so reads need no schema inference)."""
+    return T.StructType([
+        T.StructField(c, T.LongType() if c in _BIGINT else T.StringType(), True)
+        for c in TABLES[name]
+    ])
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False) -> DataFrame:
     """Read table ``name`` under ``root``; with ``ordered`` add the file-order key."""
-    df = spark.read.parquet(table_path(root, name))
+    reader = spark.read.schema(table_schema(name)) if name in TABLES else spark.read
+    df = reader.parquet(table_path(root, name))
     return with_row_order(df) if ordered else df
 
 
