@@ -269,3 +269,20 @@ def login_recency_quantiles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF)
     return agg.select(F.inline(F.arrays_zip(qs, F.col("days")))).toDF("q", "days").select(
         F.col("q").cast("double").alias("q"), F.col("days").cast("double").alias("days")
     )
+
+
+def account_email_components(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of directory accounts linked through shared (normalized) emails.
+
+    Nodes are the user_ids of the export and of the stored snapshots; two are
+    linked when any of their rows give the same trimmed, lower-cased email.
+    """
+    from acctscope.operators.components import connected_components
+
+    rows = read_table(spark, root, "account_export").select("user_id", "email").unionByName(
+        read_table(spark, root, "account_snapshots").select("user_id", "email")
+    )
+    nodes = rows.select(F.col("user_id").alias("node"))
+    edges = rows.select(F.col("user_id").alias("node"), normalize_email("email").alias("key"))
+    found = connected_components(nodes, edges)
+    return found.select(F.col("node").alias("user_id"), "component", F.col("size").cast("bigint").alias("size"))

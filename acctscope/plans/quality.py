@@ -126,16 +126,18 @@ EMAIL_COLUMNS = {
     "form_orders": "email",
     "solicitor_users": "p_uid",
 }
-# Relative standard deviation of the distinct-count sketch: 0.5 % keeps the
-# estimate within 2 % of the exact count with a wide margin.
-DISTINCT_RSD = 0.005
+# Size of the HyperLogLog sketch, as log2 of its registers: 2^16 registers
+# give about 0.4 % relative standard error, so estimates stay well within 2 %
+# of the exact count. The sketch is one binary per task (tens of kB), merged
+# map-side, whatever the table size.
+SKETCH_LG_K = 16
 
 
 def approx_distinct_emails_by_source(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct stored email values per table (HyperLogLog++ sketch)."""
+    """Approximate distinct stored email values per table (HyperLogLog sketch)."""
     parts = [
         read_table(spark, root, table).agg(
-            F.approx_count_distinct(column, DISTINCT_RSD).cast("double").alias("estimate")
+            F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K)).cast("double").alias("estimate")
         ).select(F.lit(table).alias("source"), "estimate")
         for table, column in EMAIL_COLUMNS.items()
     ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from acctscope.functions.activity import DEFAULT_AS_OF, classify_active
 from acctscope.functions.aggregates import count_when, ratio
+from acctscope.functions import pandas_steps
 from acctscope.functions.percent import label_value, percent_label
 from acctscope.functions.text import normalize_email
 from acctscope.operators.enrich import Attachment, attach_profile, email_profile, exact_key
@@ -470,3 +471,22 @@ def bwof_overlap(spark, root, as_of=DEFAULT_AS_OF):
 def solicitors_overlap(spark, root, as_of=DEFAULT_AS_OF):
     """Other services used by solicitor-service users, and those who used nothing else."""
     return overlap_for(spark, root, "solicitors", as_of)
+
+
+# ---------------------------------------------------------------------------
+# Heatmap ordering.
+
+CLUSTER_ORDER_SCHEMA = "position int, service string, row_mean double, merge_height double"
+
+
+def cluster_order_frame(co_long: DataFrame) -> DataFrame:
+    """Services in heatmap order. The input is the long co-usage matrix, whose
+    size is the square of the number of services, so it forms one small group."""
+    return co_long.groupBy(F.lit(0).alias("_matrix")).applyInPandas(
+        pandas_steps.order_services, CLUSTER_ORDER_SCHEMA
+    )
+
+
+def co_usage_cluster_order(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Services ordered by similarity of their co-usage profiles (heatmap order)."""
+    return cluster_order_frame(co_usage_long(spark, root, as_of))
