@@ -530,6 +530,17 @@ SELECT source, count(*) AS emails,
 FROM d GROUP BY source
 """
 
+def snapshot_wide_sql(dates: list[str]) -> str:
+    """Wide snapshot table for the given export dates (yyyy-mm-dd)."""
+    cols = ", ".join(
+        f"max(last_login_date) FILTER (WHERE snapshot_date = DATE '{d}') AS \"{d}\"" for d in dates
+    )
+    return f"""
+WITH {SNAPSHOT_ROWS_CTE}
+SELECT user_id, arg_max(email, snapshot_date) AS email, {cols} FROM snap GROUP BY user_id
+"""
+
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "account_base": ACCOUNT_BASE_SQL,

@@ -161,3 +161,25 @@ def export_vs_last_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return joined.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
         "user_id", "email", "snapshot_login", "export_login", "kind"
     )
+
+
+def snapshot_wide_frame(rows: DataFrame, dates: list | None = None) -> DataFrame:
+    """One row per account, one last-login column per stored export (named by date).
+
+    Keyed by user_id, so each cell holds one value; the account's email of its
+    latest export is shown. ``dates`` fixes the columns (and their order);
+    without it the distinct snapshot dates are read first (one small job).
+    """
+    if dates is None:
+        dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect() if r[0] is not None)
+    labels = [d.isoformat() for d in dates]
+    keyed = rows.withColumn("_label", F.date_format("snapshot_date", "yyyy-MM-dd"))
+    latest_email = F.max_by("email", "snapshot_date").alias("email")
+    emails = keyed.groupBy("user_id").agg(latest_email)
+    wide = keyed.groupBy("user_id").pivot("_label", labels).agg(F.max("last_login_date"))
+    return emails.join(wide, "user_id").select("user_id", "email", *labels)
+
+
+def snapshot_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Last-login date of every account in each stored export, side by side."""
+    return snapshot_wide_frame(snapshot_rows(_snapshots(spark, root)))
