@@ -188,108 +188,109 @@ def account_usage_normalized_email(spark: SparkSession, root: str, as_of=DEFAULT
 # ---------------------------------------------------------------------------
 # Usage signatures: every usage count from one small aggregate.
 #
-# Each enriched row is reduced to a handful of booleans (which services it
-# used, whether it is active, ...). Grouping by these flags collapses the
-# table to at most a few thousand signature rows, combined map-side in every
-# task, and every report count is a sum over that small table. This replaces
-# one pass per count with one pass in total, and keeps each generated
-# expression small.
-
-ACTIVE, AUX, BASE_ROW = "sig_active", "sig_aux", "sig_base_row"
-
-
-def _flag(code: str) -> str:
-    return f"sig_use_{code}"
-
-
-def _headline_flag(code: str) -> str:
-    return f"sig_headline_{code}"
-
-
-def _present_flag(code: str) -> str:
-    return f"sig_present_{code}"
-
+# Each enriched row is reduced to three bit masks over the service registry
+# (bit i = service i of ``SERVICES``) and three flags:
+#
+# * ``use_bits``: the service was used, by its ``use`` test;
+# * ``present_bits``: the service's field is filled (the "used nothing else"
+#   test looks at these);
+# * ``headline_bits``: the row counts towards the service's own user total;
+# * ``active``, ``aux``, ``base_row``.
+#
+# Grouping by these six small columns collapses the table to at most a few
+# thousand rows (the distinct combinations, not the data, bound it), combined
+# map-side in every task. Every report count is a sum over that table, read
+# off the bits, so the enriched table is scanned once for all counts and every
+# generated expression stays small.
 
-def _signature_columns() -> dict:
-    cols = {}
-    for s in SERVICES:
-        cols[_flag(s.code)] = F.coalesce(s.use(), F.lit(False))
-        if s.headline_value != s.use_value:
-            cols[_headline_flag(s.code)] = F.coalesce(s.headline(), F.lit(False))
-        if s.use_value is not None:
-            cols[_present_flag(s.code)] = ~s.absent()
-    cols[ACTIVE] = F.coalesce(F.col("active_user") == "yes", F.lit(False))
-    cols[AUX] = F.col("aux_customer_number").isNotNull()
-    cols[BASE_ROW] = F.col("_base_row")
-    return cols
+USE_BITS, PRESENT_BITS, HEADLINE_BITS = "use_bits", "present_bits", "headline_bits"
+ACTIVE, AUX, BASE_ROW = "active", "aux", "base_row"
+SIGNATURE_COLUMNS = (USE_BITS, PRESENT_BITS, HEADLINE_BITS, ACTIVE, AUX, BASE_ROW)
+_N = len(SERVICES)
 
 
-def _headline(code: str) -> Column:
-    s = BY_CODE[code]
-    return F.col(_headline_flag(code)) if s.headline_value != s.use_value else F.col(_flag(code))
+def _mask(tests: list[Column]) -> Column:
+    """Bit i set where test i holds (a NULL test counts as false)."""
+    total = F.lit(0)
+    for i, test in enumerate(tests):
+        total = total + F.when(test, F.lit(1 << i)).otherwise(F.lit(0))
+    return total.cast("int")
 
 
-def _present(code: str) -> Column:
-    s = BY_CODE[code]
-    return F.col(_present_flag(code)) if s.use_value is not None else F.col(_flag(code))
+def _bit(mask: Column | str, index: Column) -> Column:
+    mask = F.col(mask) if isinstance(mask, str) else mask
+    return F.call_function("shiftright", mask, index).bitwiseAND(F.lit(1)) == 1
 
 
 def usage_signatures(usage: DataFrame, *keys: Column | str) -> DataFrame:
-    """Signature flags (plus optional ``keys``) with the number of rows ``n``."""
-    cols = _signature_columns()
-    flags = [c.alias(name) for name, c in cols.items()]
-    return usage.groupBy(*keys, *flags).agg(F.count(F.lit(1)).alias("n"))
+    """Signature columns (plus optional ``keys``) with the number of rows ``n``."""
+    sig = {
+        USE_BITS: _mask([s.use() for s in SERVICES]),
+        PRESENT_BITS: _mask([~s.absent() for s in SERVICES]),
+        HEADLINE_BITS: _mask([s.headline() for s in SERVICES]),
+        ACTIVE: F.coalesce(F.col("active_user") == "yes", F.lit(False)),
+        AUX: F.col("aux_customer_number").isNotNull(),
+        BASE_ROW: F.col("_base_row"),
+    }
+    return usage.groupBy(*keys, *[c.alias(name) for name, c in sig.items()]).agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def _sum_if(flag: Column) -> Column:
     return F.sum(F.when(flag, F.col("n")).otherwise(F.lit(0))).cast("bigint")
 
 
-def service_usage_frame(signatures: DataFrame) -> DataFrame:
-    rows = F.array(*[
-        F.struct(
-            F.lit(s.code).alias("service"),
-            F.lit(i).alias("_ord"),
-            _headline(s.code).alias("_h"),
-            (_headline(s.code) & F.col(ACTIVE)).alias("_a"),
-        )
-        for i, s in enumerate(SERVICES)
-    ])
-    per = signatures.select("n", F.inline(rows)).groupBy("service", "_ord").agg(
-        _sum_if(F.col("_h")).alias("total"), _sum_if(F.col("_a")).alias("active")
+def _code_at(index: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(c) for c in SERVICE_CODES]), index + 1)
+
+
+def _per_service(signatures: DataFrame, *keys: str) -> DataFrame:
+    """Headline users and active headline users per service (index ``_i``)."""
+    rows = signatures.select(*keys, "n", HEADLINE_BITS, ACTIVE, F.explode(F.sequence(F.lit(0), F.lit(_N - 1))).alias("_i"))
+    headline = _bit(HEADLINE_BITS, F.col("_i"))
+    return rows.groupBy(*keys, "_i").agg(
+        _sum_if(headline).alias("total"), _sum_if(headline & F.col(ACTIVE)).alias("active")
     )
-    return small_report(
-        per.select("service", "total", "active", ratio("active", "total").alias("percent_active"), "_ord"),
-        "_ord",
-    ).drop("_ord")
 
 
-def _none_test(base: str) -> Column:
-    test = F.col(_flag(base))
-    for o in SERVICE_CODES:
-        if o != base:
-            test = test & ~_present(o)
-    return test
+def service_usage_frame(signatures: DataFrame) -> DataFrame:
+    per = _per_service(signatures)
+    return small_report(
+        per.select(
+            _code_at(F.col("_i")).alias("service"), "total", "active",
+            ratio("active", "total").alias("percent_active"), "_i",
+        ),
+        "_i",
+    ).drop("_i")
 
 
 def overlap_long_frame(signatures: DataFrame) -> DataFrame:
-    """Rows (base, other, total, percent_users) for every base and other service."""
-    pairs = []
-    for i, b in enumerate(SERVICE_CODES):
-        for j, o in enumerate(SERVICE_CODES):
-            if o != b:
-                pairs.append((b, o, i * 100 + j, F.col(_flag(b)) & F.col(_flag(o))))
-        pairs.append((b, "none", i * 100 + 99, _none_test(b)))
-    pairs += [(b, "_headline", i * 100 + 98, _headline(b)) for i, b in enumerate(SERVICE_CODES)]
-    rows = F.array(*[
-        F.struct(F.lit(b).alias("base"), F.lit(o).alias("other"), F.lit(k).alias("_ord"), t.alias("_t"))
-        for b, o, k, t in pairs
-    ])
-    counts = signatures.select("n", F.inline(rows)).groupBy("base", "other", "_ord").agg(
-        _sum_if(F.col("_t")).alias("total")
+    """Rows (base, other, total, percent_users) for every base and other service.
+
+    The cells are the fixed grid of (base, other) service pairs, numbered
+    base * n + other; the diagonal cell of a base holds its "nothing else"
+    count. Each cell also sums the base's headline users, its denominator.
+    """
+    cells = signatures.select(
+        "n", USE_BITS, PRESENT_BITS, HEADLINE_BITS,
+        F.explode(F.sequence(F.lit(0), F.lit(_N * _N - 1))).alias("_k"),
+    )
+    b = F.floor(F.col("_k") / _N).cast("int")
+    o = (F.col("_k") % _N).cast("int")
+    others_present = F.col(PRESENT_BITS).bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1), b))) != 0
+    test = _bit(USE_BITS, b) & F.when(o == b, ~others_present).otherwise(_bit(USE_BITS, o))
+    counts = cells.groupBy(b.alias("_b"), o.alias("_o")).agg(
+        _sum_if(test).alias("total"), _sum_if(_bit(HEADLINE_BITS, b)).alias("_headline")
+    )
+    none = F.col("_o") == F.col("_b")
+    out = counts.select(
+        _code_at(F.col("_b")).alias("base"),
+        F.when(none, F.lit("none")).otherwise(_code_at(F.col("_o"))).alias("other"),
+        "total",
+        ratio("total", "_headline").alias("percent_users"),
+        (F.col("_b") * 100 + F.when(none, F.lit(99)).otherwise(F.col("_o"))).alias("_ord"),
     )
-    headline = F.max(F.when(F.col("other") == "_headline", F.col("total"))).over(Window.partitionBy("base"))
-    out = counts.withColumn("percent_users", ratio("total", headline)).where(F.col("other") != "_headline")
     return small_report(out, "_ord").select("base", "other", "total", "percent_users")
 
 
@@ -347,19 +348,10 @@ def co_usage_long_frame(matrix: DataFrame) -> DataFrame:
 def by_created_year_frame(usage: DataFrame) -> DataFrame:
     """Headline users and active users per creation year and service."""
     year = F.year("created_month").cast("int").alias("created_year")
-    sig = usage_signatures(usage, year)
-    rows = F.array(*[
-        F.struct(
-            F.lit(s.code).alias("service"),
-            _headline(s.code).alias("_h"),
-            (_headline(s.code) & F.col(ACTIVE)).alias("_a"),
-        )
-        for s in SERVICES
-    ])
-    per = sig.select("created_year", "n", F.inline(rows)).groupBy("created_year", "service").agg(
-        _sum_if(F.col("_h")).alias("total"), _sum_if(F.col("_a")).alias("active")
+    per = _per_service(usage_signatures(usage, year), "created_year")
+    return per.where(F.col("total") > 0).select(
+        "created_year", _code_at(F.col("_i")).alias("service"), "total", "active"
     )
-    return per.where(F.col("total") > 0)
 
 
 # ---------------------------------------------------------------------------
