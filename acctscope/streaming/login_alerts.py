@@ -1,11 +1,12 @@
 """Alert when a newly arrived export shows a last login going back or vanishing.
 
-Export files arrive one at a time in date order. The stream keeps, per
-account, the date and last login of the latest export that held it
-(``applyInPandasWithState``, one small state per user_id; each group of a
-batch is that account's row in the new file). When a newer export arrives,
-its login is compared with the kept one and an alert is emitted once, in the
-batch of the later file. A re-delivered older file is ignored.
+Export files arrive in date order (an export may span several files). The
+stream keeps, per account, the date and last login of the latest export that
+held it (``applyInPandasWithState``, one small state per user_id; each group
+of a batch is that account's rows in the newly arrived files, compared in
+export-date order). When a newer export arrives, its login is compared with
+the kept one and an alert is emitted once, in the batch of the later export.
+A re-delivered older file is ignored.
 """
 
 from __future__ import annotations
@@ -49,17 +50,20 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(sink)
 
 
-def alerts_from_files(spark: SparkSession, files: str, pattern: str = "*.parquet") -> DataFrame:
+def alerts_from_files(
+    spark: SparkSession, files: str, pattern: str = "*.parquet", files_per_batch: int = 32
+) -> DataFrame:
     """Run the alert stream over the export files matched by ``files`` (oldest first).
 
-    ``files`` is a folder or a glob of folders holding one Parquet export file
-    each; sink and checkpoint live in the shared folder, keyed by ``files``, so
-    running again resumes the same stream.
+    ``files`` is a folder or a glob of folders holding the Parquet files of
+    the exports, written in export-date order; each micro-batch takes at most
+    ``files_per_batch`` of them. Sink and checkpoint live in the shared
+    folder, keyed by ``files``, so running again resumes the same stream.
     """
     key = hashlib.sha1(files.encode()).hexdigest()[:12]
     base = os.path.join(shared_dir(spark), "streams", f"login_alerts-{key}")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
-    stream = read_table_stream(spark, files, "account_snapshots", files_per_batch=1, pattern=pattern)
+    stream = read_table_stream(spark, files, "account_snapshots", files_per_batch=files_per_batch, pattern=pattern)
     start_login_alerts(stream, sink, checkpoint).awaitTermination()
     return read_alerts(spark, sink).select(
         "user_id", "email", "from_snapshot", "to_snapshot", "from_login", "to_login", F.col("kind")

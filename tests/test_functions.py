@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from acctscope.functions.dates import (
     parse_day_month_year,
     snapshot_date_of,
 )
+from acctscope.functions.pandas_steps import compare_logins
 from acctscope.functions.percent import percent_label
 from acctscope.functions.text import blank_to_null, folder_text, normalize_email, replace_first, table_text
 from acctscope.operators.dedupe import keep_first
@@ -120,3 +122,37 @@ def test_percent_labels_choose_one_accuracy(spark):
     assert _labels(spark, [0.5]) == ["50%"]
     assert _labels(spark, [0.4712, None]) == ["47%", None]
     assert _labels(spark, [0.1225, 0.125]) == ["12.25%", "12.50%"]
+
+
+class _State:
+    """Stand-in for the stream's per-account state."""
+
+    def __init__(self, value=None):
+        self.exists, self.get, self.updated = value is not None, value, None
+
+    def update(self, value):
+        self.updated = value
+
+
+def test_compare_logins_reduces_copies_across_chunks():
+    d1, d2, d3 = dt.date(2022, 1, 1), dt.date(2022, 2, 1), dt.date(2022, 3, 1)
+
+    def chunk(date, login, copies):
+        return pd.DataFrame({
+            "user_id": ["u1"] * copies, "email": ["a@x"] * copies,
+            "snapshot_date": [date] * copies, "login": [login] * copies,
+        })
+
+    # Copies of one export split over chunks, and exports out of order.
+    chunks = [chunk(d3, None, 3), chunk(d2, dt.date(2021, 5, 1), 2), chunk(d3, None, 4), chunk(d2, dt.date(2021, 5, 1), 1)]
+    state = _State((d1, dt.date(2021, 6, 1)))
+    out = pd.concat(list(compare_logins(("u1",), iter(chunks), state)))
+    assert list(out["kind"]) == ["backwards", "vanished"]
+    assert list(out["to_snapshot"]) == [d2, d3]
+    assert state.updated == (d3, None)
+
+    # A re-delivered older export raises nothing and keeps the state.
+    state = _State((d3, None))
+    out = pd.concat(list(compare_logins(("u1",), iter([chunk(d2, dt.date(2021, 5, 1), 2)]), state)))
+    assert out.empty
+    assert state.updated == (d3, None)
