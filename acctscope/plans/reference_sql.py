@@ -542,6 +542,40 @@ SELECT user_id, arg_max(email, snapshot_date) AS email, {cols} FROM snap GROUP B
 
 
 # Query name -> reference SQL.
+def _uses(table: str, service: str, email: str, date: str) -> str:
+    return f"SELECT {service} AS service, {email} AS email, {date} AS use_date FROM {table}"
+
+
+_ISO_OR_DMY_LODGED = (
+    f"coalesce(CAST(try_strptime(substr({_folder_text('lodged_date')}, 1, 10), '%Y-%m-%d') AS DATE), "
+    f"{_dmy(_folder_text('lodged_date'), 10)})"
+)
+SERVICE_FIRST_USE_BY_MONTH_SQL = f"""
+WITH uses AS (
+  {_uses("rates_extract", "'rates'", _table_text('email'), _dmy(_table_text('datetime'), 10))}
+  UNION ALL {_uses("dog_registrations", "'dogs'", _table_text('owner_email'), _dmy(_table_text('created_date'), 10))}
+  UNION ALL {_uses("accommodation_bookings", "'accommodation'", _table_text('customer_email'),
+                   _dmy(_table_text('booking_creation_date'), 10))}
+  UNION ALL {_uses("room_bookings", "'library_room'", _table_text('profile_email'),
+                   _dmy(_table_text('booking_start_date')))}
+  UNION ALL {_uses("solicitor_users", "'solicitors'", "nullif(p_uid, '')",
+                   "CAST(try_strptime(substr(nullif(created_ts, ''), 1, 10), '%Y-%m-%d') AS DATE)")}
+  UNION ALL {_uses("venue_hire", "'venue'", _folder_text('profile_email'), _dmy(_folder_text('event_date')))}
+  UNION ALL {_uses("sports_casual", "'sports'", _table_text('registration_email'), _dmy(_table_text('date_created')))}
+  UNION ALL {_uses("sports_seasonal", "'sports'", _table_text('primary_email_address'),
+                   _dmy(_table_text('date_created')))}
+  UNION ALL SELECT * FROM (
+    {_uses("form_orders", f"CASE {_ORDER_CODE} WHEN 'BC' THEN 'bc' WHEN 'RC' THEN 'rc' WHEN 'Licence' THEN 'licence' "
+                          f"WHEN 'BWOF Renewal' THEN 'bwof' END", _folder_text('email'), _ISO_OR_DMY_LODGED)}
+  ) WHERE service IS NOT NULL
+), firsts AS (
+  SELECT service, email, min(use_date) AS first_use FROM uses
+  WHERE email IS NOT NULL AND use_date IS NOT NULL GROUP BY service, email
+)
+SELECT service, CAST(date_trunc('month', first_use) AS DATE) AS month, count(*) AS new_users
+FROM firsts GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "account_base": ACCOUNT_BASE_SQL,
     "account_export_rejects": ACCOUNT_EXPORT_REJECTS_SQL,
@@ -587,4 +621,5 @@ REFERENCE_SQL = {
     "source_freshness_na_rm": SOURCE_FRESHNESS_NA_RM_SQL,
     "extract_parse_failures": EXTRACT_PARSE_FAILURES_SQL,
     "unmatched_extract_emails": UNMATCHED_EXTRACT_EMAILS_SQL,
+    "service_first_use_by_month": SERVICE_FIRST_USE_BY_MONTH_SQL,
 }

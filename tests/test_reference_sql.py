@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from acctscope.plans import accounts, extracts, jobs, quality, snapshots, usage
+from acctscope.plans import accounts, adoption, extracts, jobs, quality, snapshots, usage
 from acctscope.plans.reference_sql import REFERENCE_SQL
 
 from tests.compare import assert_same, duckdb_over, rows_of_duckdb, rows_of_spark
@@ -70,6 +70,7 @@ REPORTS = {
     "source_freshness_na_rm": quality.source_freshness_na_rm,
     "extract_parse_failures": quality.extract_parse_failures,
     "unmatched_extract_emails": quality.unmatched_extract_emails,
+    "service_first_use_by_month": adoption.service_first_use_by_month,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
