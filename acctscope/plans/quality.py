@@ -180,3 +180,67 @@ def unmatched_extract_emails(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("emails"),
         count_when(F.col("_matched").isNull()).alias("unmatched"),
     )
+
+
+# Extracts checked for double deliveries, with the id column of tables whose
+# rows carry a booking or order id (None: no id column).
+EXTRACT_IDS = {
+    "rates_extract": None,
+    "dog_registrations": None,
+    "accommodation_bookings": "booking_ref",
+    "aux_accounts": None,
+    "room_bookings": None,
+    "venue_hire": "booking_id",
+    "sports_casual": None,
+    "sports_seasonal": None,
+    "form_orders": "order_id",
+    "solicitor_users": None,
+}
+
+
+def duplicate_rows_frame(df: DataFrame, source: str, id_column: str | None) -> DataFrame:
+    """One row: rows, distinct rows, repeated rows and repeated ids of ``df``.
+
+    Rows are grouped by all their columns (NULL equal to NULL), which counts
+    exact repeats without a row hash that could collide. The distinct rows
+    are then grouped by the id, so one pass serves both counts; each step is
+    a sum or count, combined map-side, so a row or id repeated very often is
+    reduced in every task before the shuffle.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    if id_column is None:
+        per_id = rows.select(F.lit(None).alias("_id"), F.col("_n").alias("_rows"), F.lit(1).alias("_distinct"))
+    else:
+        per_id = rows.groupBy(F.col(id_column).alias("_id")).agg(
+            F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+        )
+    repeated = F.col("_id").isNotNull() & (F.col("_rows") > 1)
+    stats = per_id.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        count_when(repeated).alias("repeated_ids"),
+        F.coalesce(F.sum(F.when(repeated, F.col("_rows") - 1)), F.lit(0)).cast("bigint").alias("extra_id_rows"),
+    )
+    has_id = F.lit(id_column is not None)
+    return stats.select(
+        F.lit(source).alias("source"),
+        "rows",
+        "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        F.lit(id_column).cast("string").alias("id_column"),
+        F.when(has_id, F.col("repeated_ids").cast("bigint")).alias("repeated_ids"),
+        F.when(has_id, F.col("extra_id_rows")).alias("extra_id_rows"),
+    )
+
+
+def extract_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per extract: exact repeated rows, and booking or order ids on several rows.
+
+    ``repeated_rows`` is rows minus distinct rows; ``repeated_ids`` counts ids
+    held by more than one row and ``extra_id_rows`` the rows beyond the first
+    of each such id (NULL for extracts without an id column).
+    """
+    return _stack([
+        duplicate_rows_frame(read_table(spark, root, name), name, id_column)
+        for name, id_column in EXTRACT_IDS.items()
+    ])

@@ -576,6 +576,32 @@ SELECT service, CAST(date_trunc('month', first_use) AS DATE) AS month, count(*)
 FROM firsts GROUP BY 1, 2
 """
 
+def _duplicates(table: str, id_column: str | None) -> str:
+    if id_column is None:
+        ids = "CAST(NULL AS VARCHAR) AS id_column, CAST(NULL AS BIGINT) AS repeated_ids, CAST(NULL AS BIGINT) AS extra_id_rows"
+    else:
+        repeated = f"SELECT count(*) AS k FROM {table} WHERE {id_column} IS NOT NULL GROUP BY {id_column} HAVING count(*) > 1"
+        ids = (f"'{id_column}' AS id_column, (SELECT count(*) FROM ({repeated})) AS repeated_ids, "
+               f"(SELECT coalesce(sum(k - 1), 0) FROM ({repeated})) AS extra_id_rows")
+    return f"""SELECT '{table}' AS source, (SELECT count(*) FROM {table}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+       {ids}"""
+
+
+EXTRACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join([
+    _duplicates("rates_extract", None),
+    _duplicates("dog_registrations", None),
+    _duplicates("accommodation_bookings", "booking_ref"),
+    _duplicates("aux_accounts", None),
+    _duplicates("room_bookings", None),
+    _duplicates("venue_hire", "booking_id"),
+    _duplicates("sports_casual", None),
+    _duplicates("sports_seasonal", None),
+    _duplicates("form_orders", "order_id"),
+    _duplicates("solicitor_users", None),
+])
+
 REFERENCE_SQL = {
     "account_base": ACCOUNT_BASE_SQL,
     "account_export_rejects": ACCOUNT_EXPORT_REJECTS_SQL,
@@ -622,4 +648,5 @@ REFERENCE_SQL = {
     "extract_parse_failures": EXTRACT_PARSE_FAILURES_SQL,
     "unmatched_extract_emails": UNMATCHED_EXTRACT_EMAILS_SQL,
     "service_first_use_by_month": SERVICE_FIRST_USE_BY_MONTH_SQL,
+    "extract_duplicate_rows": EXTRACT_DUPLICATE_ROWS_SQL,
 }

@@ -71,6 +71,7 @@ REPORTS = {
     "extract_parse_failures": quality.extract_parse_failures,
     "unmatched_extract_emails": quality.unmatched_extract_emails,
     "service_first_use_by_month": adoption.service_first_use_by_month,
+    "extract_duplicate_rows": quality.extract_duplicate_rows,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
