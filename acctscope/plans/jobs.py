@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from acctscope.functions.activity import DEFAULT_AS_OF
 from acctscope.plans import accounts as acc
 from acctscope.plans import quality, snapshots, usage
-from acctscope.plans.services import SERVICE_CODES
 from acctscope.session import shared_dir
 from acctscope.sources.tables import read_table, with_row_order
 
@@ -77,11 +76,11 @@ def _usage_reports(spark: SparkSession, root: str, out: str, as_of, with_matrix:
     )
     reports["source_freshness"] = publish(quality.source_freshness(spark, root), f"{out}/source_freshness")
     overlap = publish(usage.overlap_long_frame(signatures), f"{out}/service_overlap_long")
-    for code in SERVICE_CODES:
-        publish(
-            overlap.where(F.col("base") == code).select("other", "total", "percent_users"),
-            f"{out}/{code}_overlap",
-        )
+    # Every service's own overlap table in one write: one folder per base
+    # service (base=<code>), read back with the base as a partition column.
+    overlap.select("base", "other", "total", "percent_users").write.mode("overwrite").partitionBy(
+        "base"
+    ).parquet(f"{out}/overlap_by_service")
     publish(usage.single_service_frame(overlap, reports["service_usage"]), f"{out}/single_service_users")
     if with_matrix:
         publish(usage.aux_activity_frame(signatures), f"{out}/aux_account_activity")
