@@ -1,13 +1,13 @@
-"""Connected components of a bipartite graph of nodes and shared keys.
-
-Nodes (accounts) are linked when they share a key (an email). Every node
-starts with its own id as label; each round, every key takes the smallest
-label of its nodes and every node the smallest label of its keys. Both steps
-are ``min`` aggregates, combined map-side, so a key shared by a third of all
-nodes costs one partial row per task. Labels stop changing after as many
-rounds as the longest chain of shared keys; each round's labels are
-checkpointed to the shared folder, which cuts the lineage so a lost executor
-only recomputes the current round.
+"""Connected components of large graphs.
+
+Links are rewritten round by round into stars around the smallest node of each
+component: every node first passes its smallest neighbour to its larger
+neighbours, then to its smaller ones. The number of rounds grows with the
+logarithm of the longest chain. Both steps are ``min`` aggregates and joins
+with one row per node, so a node with links to a third of all nodes costs one
+partial row per task, and the join can split its rows. Each round is written
+to the shared folder, so a lost executor only repeats the current round, and
+deleted when the next one is written.
 """
 
 from __future__ import annotations
@@ -15,34 +15,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctscope.session import shared_dir
+from acctscope.sources.scratch import ScratchTable
+
+
+def link_components(links: DataFrame) -> ScratchTable:
+    """Stored (node, component) for every node of ``links`` but the smallest of each component.
+
+    ``links`` has the columns ``a`` and ``b``. ``component`` is the smallest
+    node that can be reached.
+    """
+    state = ScratchTable(
+        links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(),
+        "links",
+    )
+    seen = None
+    while (now := _fingerprint(state.rows)) != seen:
+        seen = now
+        raised = ScratchTable(_to_larger(state.rows), "links")
+        following = ScratchTable(_to_smaller(raised.rows), "links")
+        state.delete()
+        raised.delete()
+        state = following
+    state.rows = state.rows.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return state
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Changes whenever the set of links does."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def _to_larger(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour or itself."""
+    both = links.select(F.col("low").alias("node"), F.col("high").alias("other")).unionByName(
+        links.select(F.col("high").alias("node"), F.col("low").alias("other"))
+    )
+    smallest = both.groupBy("node").agg(F.min("other").alias("smallest"))
+    return (
+        links.join(smallest, links["low"] == smallest["node"])
+        .select("high", F.least("low", "smallest").alias("low"))
+        .distinct()
+    )
+
 
-MAX_ROUNDS = 100
+def _to_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    others = links.join(smallest, "high").where("low <> smallest").select(
+        F.col("low").alias("high"), F.col("smallest").alias("low")
+    )
+    return smallest.withColumnRenamed("smallest", "low").unionByName(others).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component, size): component = smallest node id of its connected set.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``key`` (rows
-    with a NULL key link nothing). Node ids are compared as text.
+    ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``key``: nodes
+    that share a key are linked (rows with a NULL key link nothing).
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    edges = edges.where(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", "label", F.least("label", F.coalesce("offer", "label")).alias("new_label"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    edges = edges.where(F.col("key").isNotNull()).select("node", "key")
+    first = edges.groupBy("key").agg(F.min("node").alias("a"))
+    found = link_components(edges.join(first, "key").select("a", F.col("node").alias("b"))).rows
+    labels = nodes.distinct().join(found, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")

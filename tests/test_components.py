@@ -61,3 +61,11 @@ def test_email_components_match_union_find(spark, data_dir):
 
     nodes = sorted({r.user_id for r in rows})
     assert got == _union_find(nodes, [(r.user_id, norm(r.email)) for r in rows])
+
+
+def test_long_chain_is_one_cluster(spark):
+    # Accounts 0..500, each sharing one address with the next.
+    pairs = [(f"{n + step:04d}", n) for n in range(500) for step in (0, 1)]
+    edges = spark.createDataFrame(pairs, "node string, key int")
+    found = connected_components(edges.select("node"), edges)
+    assert [tuple(r) for r in found.select("component", "size").distinct().collect()] == [("0000", 501)]
