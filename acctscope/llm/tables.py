@@ -2,32 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctscope.session import shared_dir
+from acctscope.sources.scratch import ScratchTable
 
 
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Path of a folder that no other run uses, below the shared folder."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
-
-
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Later steps then read files instead of repeating the work, also after an
     executor is lost.
     """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return ScratchTable(df, label).rows
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
