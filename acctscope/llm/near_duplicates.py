@@ -11,8 +11,9 @@ the chance that it is similar enough, given the matches so far, is below
 ``MISS`` (uniform prior). Survivors are confirmed on their full sets.
 
 Not all pairs of a bucket are needed to find its groups. First each node is
-tried with the smallest node of its buckets. Then only pairs that are still in
-different groups are tried, all of them, so no link between groups is lost.
+tried with the most similar center of its buckets. Then only pairs that are still in
+different groups are tried, all of them and on full sets, so no link between
+groups is lost.
 A pair of just 80 % similarity shares no bucket with a chance below 0.00001.
 
 Null and empty texts have no shingles and are linked with nothing. Null ids
@@ -36,6 +37,7 @@ from acctscope.operators.components import link_components
 
 PERCENT = 80
 MISS = 1e-9
+BLOCK_BYTES = 8 << 20  # of shingle sets that are compared at once
 BATCH = 15  # hashes compared between two looks at the posterior
 
 
@@ -68,7 +70,7 @@ def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = slice(upto - BATCH, upto)
             matches = matches + (a[alive, part] == b[alive, part]).sum(1)
             alive, matches = alive[matches >= least], matches[matches >= least]
-        yield batch.select(["a", "b"]).take(pa.array(alive))
+        yield batch.select(["a", "b"]).take(pa.array(alive)).append_column("matches", pa.array(matches))
 
 
 def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,9 +113,9 @@ def near_duplicate_groups(docs: DataFrame, width: int) -> DataFrame:
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
         F.min_by(F.struct("row_key", "n_shingles", "bands", "signature"), "row_key").alias("first")
     ).select("node", "first.*")
-    places = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.min("node").alias("center"), F.max("node").alias("last"))
-    places = stored(places.join(shared.where("center < last").drop("last"), "bucket"), "buckets")
+    places = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("number")).where("number > 1")
+    places = stored(places.join(shared, "bucket"), "buckets")
     near = places.select("node").distinct()
     signed = nodes.select("node", "n_shingles", "signature", "row_key").join(near, "node", "left_semi")
     signed = stored(signed, "candidates")
@@ -125,20 +127,15 @@ def near_duplicate_groups(docs: DataFrame, width: int) -> DataFrame:
         "shingles",
     )
 
-    def links(pairs: DataFrame, one_each: bool) -> DataFrame:
-        sized = 100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b")
-        found = (
-            on_both(pairs, signed, "n_shingles", "signature").where(sized)
-            .select("a", "b", "signature_a", "signature_b").mapInArrow(promising, "a long, b long")
-        )
-        if one_each:
-            found = found.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-        return on_both(found, sets, "shingles").mapInArrow(confirmed, "a long, b long")
-
-    first = stored(links(places.where("node <> center").select(F.col("center").alias("a"), F.col("node").alias("b"))
-                         .distinct(), True), "links")
+    sized = 100 * F.least("n_shingles_a", "n_shingles_b") >= PERCENT * F.greatest("n_shingles_a", "n_shingles_b")
+    closest = (
+        on_both(pairs_with_centers(places), signed, "n_shingles", "signature").where(sized)
+        .select("a", "b", "signature_a", "signature_b").mapInArrow(promising, "a long, b long, matches long")
+        .groupBy("b").agg(F.max_by("a", F.struct("matches", "a")).alias("a"))
+    )
+    first = stored(on_both(closest, sets, "shingles").mapInArrow(confirmed, "a long, b long"), "links")
     groups = link_components(first).rows
-    rest = stored(links(pairs_between_groups(places, groups), False), "links")
+    rest = stored(links_between_groups(places, groups, sets), "links")
     groups = link_components(first.unionByName(rest)).rows
 
     placed = rows.select("doc_id", "row_key", "n_shingles", "node").join(groups, "node", "left").withColumn(
@@ -155,11 +152,26 @@ def near_duplicate_groups(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def pairs_between_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs (a, b) of nodes that share a bucket but no group.
+def pairs_with_centers(places: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node b with the centers of its buckets.
+
+    The center of a bucket is the node that shares most buckets with others: of
+    a text and its edited copies, the one that is nearest to most of them.
+    """
+    central = places.groupBy("node").agg(F.sum("number").alias("company"))
+    centers = places.join(central, "node").groupBy("bucket").agg(
+        F.max_by("node", F.struct("company", "node")).alias("a")
+    )
+    return places.join(centers, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+
+
+def links_between_groups(places: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes that share a bucket but no group.
 
-    One side of each pair lies outside the largest group of the bucket. In a
-    bucket that a single group fills, no row takes part.
+    The nodes of a bucket outside its largest group form that group's pool.
+    Each pool is held against the group and against itself on full sets, in
+    blocks of bounded size; only links come out. A bucket that a single group
+    fills adds nothing to a pool.
     """
     placed = places.select("bucket", "node").join(groups, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("component")
@@ -168,11 +180,52 @@ def pairs_between_groups(places: DataFrame, groups: DataFrame) -> DataFrame:
     mixed = counts.groupBy("bucket").agg(
         F.max_by("component", F.struct("number", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1")
-    placed = stored(placed.join(mixed, "bucket"), "mixed-buckets")
-    outside = placed.where("component <> main").select("bucket", F.col("node").alias("a"), F.col("component").alias("c"))
-    return outside.join(placed.select("bucket", F.col("node").alias("b"), "component"), "bucket").where(
-        "c <> component"
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pool = stored(
+        placed.join(mixed, "bucket").where("component <> main").select("main", "node", "component").distinct(), "pools"
+    )
+    members = placed.select(F.col("component").alias("main"), "node", "component").distinct().join(
+        pool.select("main").distinct(), "main", "left_semi"
+    )
+    sized = sets.withColumn("size", F.octet_length("shingles"))
+    everyone = stored(members.unionByName(pool).join(sized, "node"), "pool-sets")
+    blocks = everyone.groupBy("main").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("blocks"))
+    packed = everyone.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+
+    def pack(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("main", "block").agg(
+            F.collect_list(F.struct("node", "component", "shingles")).alias(name)  # about BLOCK_BYTES
+        ).select("main", name)
+
+    return pack(packed.where("component <> main"), "pool").join(pack(packed, "all"), "main").select(
+        "pool", "all"
+    ).mapInArrow(links_of_blocks, "a long, b long")
+
+
+def links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of the pool, a link to each other group that it has links with."""
+    for batch in batches:
+        for row in range(len(batch)):
+            left, right = batch["pool"][row].values, batch["all"][row].values
+            nodes, groups = (right.field(c).to_numpy() for c in ("node", "component"))
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in right.field("shingles")]
+            sizes = np.array([len(s) for s in sets])
+            shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(shingles)
+            shingles, owners = shingles[order], owners[order]
+            found = []
+            for node, group, own in zip(*(left.field(c) for c in ("node", "component", "shingles"))):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                begin = np.searchsorted(shingles, own)
+                number = np.searchsorted(shingles, own, "right") - begin
+                before = np.cumsum(number) - number
+                hits = owners[np.repeat(begin - before, number) + np.arange(number.sum())]
+                common = np.bincount(hits, minlength=len(sets))
+                linked = 100 * common >= PERCENT * (len(own) + sizes - common)
+                linked = np.flatnonzero(linked & (groups != group.as_py()))
+                first = linked[np.unique(groups[linked], return_index=True)[1]]
+                found += [(node.as_py(), other) for other in nodes[first].tolist()]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
