@@ -189,6 +189,12 @@ def leaks_of_block(texts: DataFrame, items: Items) -> DataFrame:
     return texts.mapInArrow(matched, LEAKS).groupBy("row_key", "item_id").agg(best).select("row_key", "item_id", "best.*")
 
 
+def documents_without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no test item, unchanged."""
+    leaks = find_leaks(docs, benchmark).select(F.col("row_key").alias("_row")).distinct()
+    return docs.join(leaks, row_key() == F.col("_row"), "left_anti")
+
+
 def leaked_items(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold test items: which item, how much of it, and where."""
     docs = read_text_table(spark, root, "documents")

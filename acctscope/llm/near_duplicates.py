@@ -228,6 +228,16 @@ def links_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
 
+def one_of_each_group(docs: DataFrame, width: int) -> DataFrame:
+    """``docs`` with one row of each group; rows without words all stay."""
+    groups = near_duplicate_groups(docs, width).where("leads").select(
+        F.col("row_key").alias("_row"), (F.col("n_shingles") > 0).alias("_words")
+    ).distinct()
+    kept = docs.join(groups, row_key() == F.col("_row"))
+    one = kept.where("_words").dropDuplicates(["_row"])  # repeated rows share their key
+    return one.unionByName(kept.where("NOT _words")).drop("_row", "_words")
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, on two-word shingles; one document of each group is kept."""
     groups = near_duplicate_groups(read_text_table(spark, root, "documents"), 2)

@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctscope.llm.tables import read_text_table, stored
+from acctscope.llm.tables import read_text_table, row_key, stored
 from acctscope.llm.text_statistics import STATISTICS, add_statistics
 
 LEAST_WORDS = 50
@@ -172,6 +172,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def sound_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept, unchanged."""
+    judged = judge_documents(docs.select(row_key().alias("_row"), "text", "lang", "source"))
+    return docs.join(judged.where("kept").select("_row").distinct(), row_key() == F.col("_row"), "left_semi")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics and verdict for every document."""
     docs = read_text_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
