@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from acctscope.llm.tables import read_text_table, row_key, stored
 from acctscope.llm.word_hashes import SpanHasher, text_of, text_slices
+from acctscope.sources.scratch import ScratchTable
 
 LENGTH = 200
 KEY = 40
@@ -156,27 +157,30 @@ def remove_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id and ``RESULT`` for every row of ``docs`` (doc_id, text); ``kept`` holds the remaining bytes."""
+    """doc_id and ``RESULT`` for every row of ``docs`` (doc_id, text); ``kept`` holds the remaining bytes.
+
+    ``kept`` is null where no run of the text is shared, so nothing changes.
+    """
     docs = docs.select("doc_id", row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = stored(
+    runs = ScratchTable(
         docs.select("row_key", "text").mapInArrow(
             runs_of_texts, "row_key binary, start long, number long, key long, name long"
         ),
         "passage-runs",
     )
-    names = runs.groupBy("key", "name").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("row_key", "start")).alias("first")
-    )
-    keys = names.groupBy("key").agg(F.count(F.lit(1)).alias("names"), F.sum("copies").alias("all"))
-    names = stored(
-        names.join(keys.where(F.col("all") > 1), "key").withColumn("mixed", F.col("names") > 1)
-        .select("key", "name", "copies", "first", "mixed"),
-        "passage-names",
+    keys = runs.rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("all"), F.min("name").alias("least"), F.max("name").alias("most")
+    ).where(F.col("all") > 1).select("key", "all", (F.col("least") != F.col("most")).alias("mixed"))
+    shared = stored(runs.rows.join(keys, "key"), "passage-shared")
+    runs.delete()
+    place = F.xxhash64("row_key", "start")
+    names = shared.where("mixed").groupBy("key", "name").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")
     )
-    is_first = (F.col("first.row_key") == F.col("row_key")) & (F.col("first.start") == F.col("start"))
     marked = (
-        runs.join(names, ["key", "name"])
-        .withColumn("compare", F.col("mixed") & is_first)
+        shared.join(names, ["key", "name"], "left")
+        .withColumn("copies", F.coalesce("copies", "all"))
+        .withColumn("compare", F.col("mixed") & (place == F.col("first")))
         .where("copies > 1 OR compare")
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("start", "number", "key", "copies", "compare")).alias("runs"))
@@ -184,10 +188,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     # Texts without such runs are done; the others are kept for the next steps.
     texts = stored(
         docs.join(marked, "row_key", "left").select(
-            "doc_id", "row_key", "runs", F.col("text").cast("binary").alias("text")
-        ).withColumn("done", F.when(F.col("runs").isNull(), F.struct(
-            F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("kept_sha256"),
-        ))),
+            "doc_id", "row_key", "runs",
+            F.when(F.col("runs").isNotNull(), F.col("text").cast("binary")).alias("text"),
+            F.when(F.col("runs").isNull(), F.struct(
+                F.octet_length("text").cast("long").alias("n_bytes"),
+                F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"),
+            )).alias("done"),
+        ),
         "passage-texts",
     )
     cut = stored(
@@ -198,8 +205,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     size = cut.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("key"), F.lit(size // BUCKET_BYTES + 1)).alias("bucket")
-    shared = cut.groupBy(bucket).applyInArrow(compare_runs, "row_key binary, start long, number long")
-    stretches = shared.groupBy("row_key").agg(F.collect_list(F.struct("start", "number")).alias("parts"))
+    found = cut.groupBy(bucket).applyInArrow(compare_runs, "row_key binary, start long, number long")
+    stretches = found.groupBy("row_key").agg(F.collect_list(F.struct("start", "number")).alias("parts"))
     copied = F.transform(
         F.filter("runs", lambda r: r["copies"] > 1), lambda r: F.struct(r["start"].alias("start"), r["number"].alias("number"))
     )
@@ -210,7 +217,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     whole = texts.where("runs IS NULL").select(
         "doc_id", "done.n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
-        "done.kept_sha256", F.col("text").alias("kept"),
+        "done.kept_sha256", F.lit(None).cast("binary").alias("kept"),
     )
     return whole.unionByName(open_texts.mapInArrow(remove_stretches, f"{doc_id}, {RESULT}"))
 
