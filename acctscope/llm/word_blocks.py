@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from acctscope.llm.tables import stored
 from acctscope.llm.word_hashes import SpanHasher, text_slices
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 BLOCK_SCHEMA = (
     "block long, rows binary, sizes binary, places binary, words array<string>, counts array<long>"
 )
