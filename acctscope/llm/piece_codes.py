@@ -111,7 +111,9 @@ def best_path(edges: Column, length: Column, longest: int) -> Column:
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(word, ids) for each row of ``words``, which are distinct."""
     spark = words.sparkSession
-    pieces = F.broadcast(spark.createDataFrame(vocabulary.rows, "piece string, id int, score double"))  # one vocabulary
+    # The empty piece keeps words in the join that have no other piece.
+    rows = [("", -1, 0.0), *vocabulary.rows]
+    pieces = F.broadcast(spark.createDataFrame(rows, "piece string, id int, score double"))  # one vocabulary
     length = F.char_length("word")
     spans = F.flatten(F.transform(F.sequence(F.lit(0), length - 1), lambda start: F.transform(
         F.sequence(start + 1, F.least(start + vocabulary.longest, length)),
@@ -119,13 +121,12 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             (start * WIDE + end).alias("span"), F.substring("word", start + 1, end - start).alias("piece")
         ),
     )))
+    none = F.array(F.struct(F.lit(-1).alias("span"), F.lit("").alias("piece")))
     edges = (
-        words.select("word", F.explode(spans).alias("s")).select("word", "s.*")
-        .join(pieces, "piece", "left")
+        words.select("word", F.explode(F.concat(none, spans)).alias("s")).select("word", "s.*")
+        .join(pieces, "piece")
         .groupBy("word")
-        .agg(F.map_from_entries(F.collect_list(
-            F.when(F.col("id").isNotNull(), F.struct("span", F.struct("id", "score")))
-        )).alias("edges"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("span", F.struct("id", "score")))).alias("edges"))
     )
     cuts = merged(F.col("edges"), length) if vocabulary.by_merges else best_path(F.col("edges"), length, vocabulary.longest)
     byte_ids = F.array(*(F.lit(i) for i in vocabulary.byte_ids))
