@@ -1,7 +1,9 @@
 """Find test items that stand in training documents, also edited or paraphrased.
 
 Runs of ``SEED_WORDS`` words of each test item are counted in the whole corpus.
-The rarer half of an item's runs are its seeds. Wherever a seed stands in a
+Runs that stand there over ``COMMON`` times as often as the item's middle run
+are ordinary phrases, the others are its seeds; so an item keeps seeds even if
+it leaked a thousand times. Wherever a seed stands in a
 document, the words around it are aligned with the whole item by local
 (Smith-Waterman) alignment: each equal word adds one, each changed, missing or
 added word takes ``PENALTY``. An item counts as leaked when the best alignment
@@ -34,6 +36,7 @@ from acctscope.llm.word_hashes import LOWER, SpanHasher, mix, text_of, text_slic
 
 SEED_WORDS = 3
 LEAST_WORDS = 8
+COMMON = 20
 PENALTY = 0.5
 LEAST_SHARE = 0.5
 BLOCK_ITEMS = 20_000
@@ -85,11 +88,11 @@ class Items:
         self.maybe[self.runs >> np.uint64(42)] = True
 
     def keep_rare(self, counts: pd.DataFrame) -> None:
-        """Keep the rarer half of each item's runs; ``counts`` has how often runs stand in the corpus."""
+        """Drop the common runs of each item; ``counts`` has how often runs stand in the corpus."""
         known = pd.Series(counts["number"].to_numpy(), counts["run"].to_numpy().view(np.uint64))
         number = known.reindex(self.runs, fill_value=0)
         middle = pd.Series(number.to_numpy()).groupby(self.item).transform("median")
-        rare = number.to_numpy() <= middle.to_numpy()
+        rare = number.to_numpy() <= COMMON * np.maximum(middle.to_numpy(), 1)
         self.runs, self.item, self.place = self.runs[rare], self.item[rare], self.place[rare]
         self.sort()
 

@@ -17,8 +17,8 @@ import pyarrow as pa
 from acctscope.llm.word_blocks import take_spans
 from acctscope.llm.word_hashes import SPACE, SpanHasher, text_slices
 
-MEMORY_BITS = 21  # places for parts that a worker remembers, as a power of two
-KEPT_IDS = 16 << 20  # ids remembered by a worker; then it starts anew
+MEMORY_BITS = 20  # places for parts that a worker remembers, as a power of two
+KEPT_IDS = 6 << 20  # ids remembered by a worker; then it starts anew
 
 ASCII_LETTER = np.zeros(256, bool)
 ASCII_LETTER[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True

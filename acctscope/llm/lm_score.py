@@ -31,7 +31,6 @@ from acctscope.llm.tables import read_text_table, stored
 from acctscope.llm.word_blocks import block_words, unpack, word_blocks
 from acctscope.llm.word_hashes import LOWER, word_spans
 
-DISCOUNT = 0.75
 LEARNING_STEPS = 1
 NO_ID = -(1 << 63)
 
@@ -88,19 +87,22 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
     blocks = word_blocks(rows, word_spans, LOWER, "lm-blocks")
     words = stored(block_words(blocks).groupBy("word").agg(F.sum("count").alias("count")), "lm-words")
     known = words.where("count > 0")
-    found = known.agg(F.sum("count"), F.count(F.lit(1))).first()
+    times = lambda number: F.count(F.when(F.col("count") == number, 1))
+    found = known.agg(F.sum("count"), F.count(F.lit(1)), times(1), times(2)).first()
+    # Each count gives up the share that words seen once and twice call for.
+    discount = (found[2] + 0.1) / (found[2] + 2 * found[3] + 1)
     ends = rows.where("counted").count()
     tokens, kinds = (found[0] or 0) + ends, found[1] + (ends > 0)
 
     speller = learn_pieces(known, Speller(*vocabulary_pieces(vocabulary_file)))
-    spare = math.log(DISCOUNT * kinds) if tokens else 0.0
+    spare = math.log(discount * kinds) if tokens else 0.0
 
     def valued(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             count = batch["count"].to_numpy()
             spelled = speller.run(*text_bytes(batch["word"])) + spare
             with np.errstate(divide="ignore"):
-                whole = np.log(np.maximum(count - DISCOUNT, 0))
+                whole = np.log(np.maximum(count - discount, 0))
             value = np.logaddexp(whole, spelled) - math.log(tokens or 1)
             yield pa.RecordBatch.from_pydict(
                 {"word": batch["word"], "total": batch["count"], "value": value / math.log(10)}
@@ -111,7 +113,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_file: str) ->
         block_words(blocks).select("block", "place", "word").join(values, "word")
         .groupBy("block").agg(F.collect_list(F.struct("place", "total", "value")).alias("answers"))
     )
-    end_value = math.log10((ends - DISCOUNT) / tokens) if tokens else 0.0
+    end_value = math.log10((ends - discount) / tokens) if tokens else 0.0
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

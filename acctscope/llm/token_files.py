@@ -4,8 +4,8 @@ A token file set is a Parquet dataset. Each row is a block of documents in
 ascending id order: the compressed ids of every document end to end, and an
 index with the documents' ids, token counts and frame ends. Each document is a
 zstandard frame of its own, made with one shared dictionary that is trained on
-serialized id arrays of a bounded sample (``SAMPLE_DOCS`` texts, of which at
-most ``SAMPLE_CHARS`` characters each). Short documents so compress as well as
+serialized id arrays of a bounded sample (about
+``SAMPLE_DOCS`` texts, of which at most ``SAMPLE_CHARS`` characters each). Short documents so compress as well as
 long ones, and one document is read by taking the block whose id range holds
 it (Parquet statistics leave out the others) and unpacking one frame. Every
 block names the hash of its dictionary, which is stored beside the blocks.
@@ -37,7 +37,7 @@ END_ID = 0
 SAMPLE_DOCS = 1000
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 64 << 10
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 BLOCKS = (
     "part int, block int, first_id long, last_id long, doc_ids array<long>, n_tokens array<long>, "
@@ -54,9 +54,11 @@ def encoder(tokenizer_file: str) -> PartEncoder:
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     """A zstandard dictionary for id arrays; empty if there are too few texts to train one."""
+    one_in = max(1, docs.count() // SAMPLE_DOCS)
     sample = (
-        docs.select(F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("doc_id").alias("at"))
-        .where("text <> ''").orderBy("at", "text").limit(SAMPLE_DOCS).toPandas()  # bounded by both limits
+        docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+        .select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).where("text <> ''")
+        .limit(2 * SAMPLE_DOCS).toPandas()  # bounded by both limits
     )
     arrays = []
     for ids, sizes in encoder(tokenizer_file).encode(pa.array(sample["text"], pa.string())):
@@ -148,7 +150,7 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
                 counts, ends = counts.to_numpy(), ends.to_numpy()
                 starts = batch["block_start"][row].as_py() + np.cumsum(counts) - counts
                 frames = batch["frames"][row].as_buffer()
-                wanted = range(len(ids)) if doc_id is None else np.flatnonzero(np.asarray(ids == doc_id))
+                wanted = range(len(ids)) if doc_id is None else np.flatnonzero(ids.to_numpy(zero_copy_only=False) == doc_id)
                 for some in np.array_split(np.asarray(wanted, int), len(wanted) // 1000 + 1):
                     texts = [opener.decompress(frames[ends[i - 1] if i else 0:ends[i]]) for i in some]
                     yield pa.RecordBatch.from_pydict({
