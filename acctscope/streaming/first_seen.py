@@ -10,16 +10,15 @@ no email is lost or emitted twice, and an emitted row is never replaced.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from acctscope.operators.dedupe import keep_first
 from acctscope.plans.extracts import rates_rows
-from acctscope.session import shared_dir
+from acctscope.sources.scratch import new_folder
 from acctscope.streaming.sources import read_table_stream
 
 BATCH_COLUMN = "batch_id"
@@ -28,8 +27,10 @@ BATCH_COLUMN = "batch_id"
 def _emitted_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
     try:
         seen = spark.read.parquet(sink)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing has been emitted yet
     return seen.where(F.col(BATCH_COLUMN) < batch_id).select("email")
 
 
@@ -63,7 +64,7 @@ def read_first_seen(spark: SparkSession, sink: str) -> DataFrame:
 
 def rates_stream_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Stream the rates extract of ``root`` to completion and return the first row per email."""
-    base = os.path.join(shared_dir(spark), "streams", "rates_first_seen-" + hashlib.sha1(root.encode()).hexdigest()[:12])
+    base = new_folder(spark, "rates_first_seen")  # the table may have been replaced since the last run
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
     rows = read_table_stream(spark, root, "rates_extract", files_per_batch=1, ordered=True)
     start_first_seen(rows, sink, checkpoint).awaitTermination()

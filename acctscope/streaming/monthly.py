@@ -9,14 +9,12 @@ replaces the sink table.
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from acctscope.plans.accounts import account_base_frame, monthly_creations_frame
-from acctscope.session import shared_dir
+from acctscope.sources.scratch import new_folder
 from acctscope.streaming.sources import read_table_stream
 
 
@@ -37,7 +35,7 @@ def start_monthly_counts(lines: DataFrame, sink: str, checkpoint: str, available
 
 def monthly_creations_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the account export of ``root`` to completion; return counts per month."""
-    base = os.path.join(shared_dir(spark), "streams", "monthly_creations-" + hashlib.sha1(root.encode()).hexdigest()[:12])
+    base = new_folder(spark, "monthly_creations")  # the table may have been replaced since the last run
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
     lines = read_table_stream(spark, root, "account_export", files_per_batch=1)
     start_monthly_counts(lines, sink, checkpoint).awaitTermination()

@@ -15,16 +15,16 @@ def read_table_stream(
     pattern: str | None = None,
     ordered: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``folder``.
+    """Stream table ``name`` of ``folder``, stored as one file or as a folder of part files.
 
-    ``pattern`` selects the files (default ``<name>.parquet``); with
+    With ``pattern``, the files in ``folder`` that match it are read instead; with
     ``files_per_batch`` each micro-batch takes at most that many new files,
     oldest first.
     """
-    reader = spark.readStream.schema(table_schema(name)).option(
-        "pathGlobFilter", pattern or f"{name}.parquet"
-    )
+    reader = spark.readStream.schema(table_schema(name))
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.parquet(folder)
+    df = reader.parquet(folder if pattern else f"{folder.rstrip('/')}/{name}.parquet")
     return with_row_order(df) if ordered else df

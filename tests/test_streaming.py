@@ -88,3 +88,16 @@ def test_login_alert_stream_equals_regressions(spark, data_dir):
     expected = snapshots.login_regressions(spark, root)
     cols = expected.columns
     assert_same(rows_of_spark(got, cols), rows_of_spark(expected, cols), "alerts")
+
+
+def test_streams_read_a_folder_of_part_files(spark, data_dir, tmp_path):
+    from acctscope.plans import accounts, extracts
+    from acctscope.streaming import first_seen, monthly
+
+    root = str(tmp_path)
+    for name in ("rates_extract", "account_export"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    emails = first_seen.rates_stream_first_seen(spark, root).select("email").collect()
+    assert sorted(map(str, emails)) == sorted(map(str, extracts.rates_first_by_email(spark, root).select("email").collect()))
+    counts = monthly.monthly_creations_stream(spark, root).collect()
+    assert sorted(map(str, counts)) == sorted(map(str, accounts.monthly_creations(spark, root).select("created_month", "Count").collect()))
