@@ -243,10 +243,9 @@ def email_case_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def dormant_accounts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Accounts not used within 12 months of as_of (unknown activity excluded)."""
-    export = _export(spark, root).dropDuplicates(["user_id"])
-    base = account_base_frame(export, keep=("user_id",))
+    base = account_base_frame(_export(spark, root), keep=("user_id",))
     active = classify_active("created_date", "last_login_date", as_of, 12)
-    return base.where(active == "no").select(
+    return base.where(active == "no").dropDuplicates(["user_id"]).select(
         "user_id",
         "email",
         "created_date",
