@@ -20,10 +20,11 @@ are encoded one by one. Empty tables give empty results.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ from acctscope.llm.word_blocks import block_words, unpack, word_blocks
 SPACE_MARK = "▁"
 NO_ID = -(1 << 63)
 SAME = np.arange(256, dtype=np.uint8)
-WIDE = 4096  # more than the characters of any word that is folded in one go
+WIDE = 1 << 32  # more than the characters of any word
+NO_MERGE = -1e300
+DECODED_IDS = 1 << 20  # ids decoded at a time
 
 
 class Vocabulary:
@@ -75,21 +78,45 @@ class Vocabulary:
         return starts, np.append(starts[1:], len(data))[:len(starts)]
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is then found once and not wherever it stands in a lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def merged(edges: Column, length: Column) -> Column:
-    """Cuts of a word after all merges; ``edges`` maps start * WIDE + end to the piece."""
+    """Cuts of a word after all merges; ``edges`` maps start * WIDE + end to the piece.
+
+    The state holds the cuts, with one more before and after the word, and for
+    each three neighbouring cuts the score of dropping the middle one. A merge
+    changes two scores only.
+    """
+
+    def score(start: Column, end: Column) -> Column:
+        return F.coalesce(F.try_element_at(edges, start * WIDE + end)["score"], F.lit(NO_MERGE))
+
+    def merge(state: Column, at: Column) -> Column:
+        cuts, scores = state["cuts"], state["scores"]
+        rest = F.size(cuts)
+        return F.struct(
+            F.concat(F.slice(cuts, 1, at), F.slice(cuts, at + 2, rest)).alias("cuts"),
+            F.concat(
+                F.slice(scores, 1, at - 2),
+                F.array(score(cuts[at - 2], cuts[at + 1]), score(cuts[at - 1], cuts[at + 2])),
+                F.slice(scores, at + 2, rest),
+            ).alias("scores"),
+        )
 
-    def step(cuts: Column, _: Column) -> Column:
-        options = F.transform(F.sequence(F.lit(1), F.size(cuts) - 2), lambda i: F.struct(
-            F.try_element_at(edges, cuts[i - 1] * WIDE + cuts[i + 1])["score"].alias("score"), (-i).alias("at")
+    def step(state: Column, _: Column) -> Column:
+        return with_value(F.array_max(state["scores"]), lambda best: F.when(best == NO_MERGE, state).otherwise(
+            with_value(F.array_position(state["scores"], best).cast("int"), lambda at: merge(state, at))
         ))
-        best = F.array_max(F.filter(options, lambda o: o["score"].isNotNull()))
-        # An array of one, so that the best option is found once and not for each cut.
-        merge = F.transform(F.array(best), lambda b: F.when(b.isNull(), cuts).otherwise(
-            F.filter(cuts, lambda _, i: i != -b["at"])
-        ))
-        return F.when(F.size(cuts) < 3, cuts).otherwise(merge[0])
 
-    return F.aggregate(F.sequence(F.lit(1), length), F.sequence(F.lit(0), length), step)
+    start = F.struct(
+        F.sequence(F.lit(-1), length + 1).alias("cuts"),
+        F.transform(F.sequence(F.lit(-1), length - 1), lambda i: score(i, i + 2)).alias("scores"),
+    )
+    inner = lambda state: F.slice(state["cuts"], 2, F.size(state["cuts"]) - 2)
+    return F.aggregate(F.sequence(F.lit(1), length), start, step, inner)
 
 
 def best_path(edges: Column, length: Column, longest: int) -> Column:
@@ -115,16 +142,21 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     rows = [("", -1, 0.0), *vocabulary.rows]
     pieces = F.broadcast(spark.createDataFrame(rows, "piece string, id int, score double"))  # one vocabulary
     length = F.char_length("word")
-    spans = F.flatten(F.transform(F.sequence(F.lit(0), length - 1), lambda start: F.transform(
-        F.sequence(start + 1, F.least(start + vocabulary.longest, length)),
-        lambda end: F.struct(
-            (start * WIDE + end).alias("span"), F.substring("word", start + 1, end - start).alias("piece")
-        ),
-    )))
-    none = F.array(F.struct(F.lit(-1).alias("span"), F.lit("").alias("piece")))
+    end = F.least(F.col("start") + vocabulary.longest, length)
+    substrings = (
+        words.select("word", F.explode(F.sequence(F.lit(-1), length - 1)).alias("start"))
+        .select("word", "start", F.explode(F.when(F.col("start") < 0, F.array(F.lit(-1))).otherwise(
+            F.sequence(F.col("start") + 1, end)
+        )).alias("end"))
+        .select(
+            "word", (F.col("start") * WIDE + F.col("end")).alias("span"),
+            F.when(F.col("start") < 0, "").otherwise(
+                F.substring("word", F.col("start") + 1, F.col("end") - F.col("start"))
+            ).alias("piece"),
+        )
+    )
     edges = (
-        words.select("word", F.explode(F.concat(none, spans)).alias("s")).select("word", "s.*")
-        .join(pieces, "piece")
+        substrings.join(pieces, "piece")
         .groupBy("word")
         .agg(F.map_from_entries(F.collect_list(F.struct("span", F.struct("id", "score")))).alias("edges"))
     )
@@ -145,8 +177,12 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return edges.withColumn("cuts", cuts).withColumn("byte_ids", byte_ids).select("word", ids.alias("ids"))
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs`` (doc_id, text)."""
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
+    """(doc_id, ids) for every row of ``docs`` (doc_id, text).
+
+    ``decode`` adds the text decoded from the ids, in the same Python step, so
+    that a task needs one Python process and not two.
+    """
     text = F.when(F.col("text") != "", F.concat(F.lit(" "), F.translate("text", SPACE_MARK, " ")))
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row"), text.alias("text"), F.lit(True).alias("counted")
@@ -171,7 +207,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 else:
                     codes = pa.array([], pa.list_(pa.int32()))
                 ends = np.cumsum(sizes)
-                for some in np.array_split(np.arange(len(sizes)), len(places) // 1_000_000 + 1):
+                for some in np.array_split(np.arange(len(sizes)), len(places) // 500_000 + 1):
                     if len(some):
                         a, b = ends[some[0]] - sizes[some[0]], ends[some[-1]]
                         found = codes.take(pa.array(places[a:b]))
@@ -180,32 +216,35 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                         ids = pa.ListArray.from_arrays(pa.array(upto[bounds], pa.int32()), found.flatten())
                         yield pa.RecordBatch.from_pydict({"row": doc_ids[some], "ids": ids})
 
-    return (
-        blocks.select("block", "rows", "sizes", "places").join(answers, "block", "left")
-        .mapInArrow(joined, "row long, ids array<int>")
-        .select(F.when(F.col("row") != NO_ID, F.col("row")).alias("doc_id"), "ids")
-    )
+    found = blocks.select("block", "rows", "sizes", "places").join(answers, "block", "left")
+    if decode:
+        pieces = pa.array(vocabulary.bytes, pa.binary())
+        rows = found.mapInArrow(lambda b: with_texts(joined(b), pieces), "row long, ids array<int>, text string")
+    else:
+        rows = found.mapInArrow(joined, "row long, ids array<int>")
+    return rows.select(F.when(F.col("row") != NO_ID, F.col("row")).alias("doc_id"), *rows.columns[1:])
+
+
+def with_texts(batches: Iterator[pa.RecordBatch], pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+    """``batches`` plus the text that their ``ids`` stand for."""
+    for whole in batches:
+        step = max(1, len(whole) * DECODED_IDS // max(1, len(whole["ids"].flatten())))
+        for at in range(0, len(whole), step):
+            batch = whole.slice(at, step)
+            ids = batch["ids"]
+            parts = pieces.take(ids.flatten())
+            upto = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(parts)))])
+            bounds = upto[np.concatenate([[0], np.cumsum(np.asarray(ids.value_lengths()))])]
+            data = memoryview(parts.buffers()[2] or b"")  # all parts end to end
+            texts = [str(data[a:b], "utf-8", "replace").removeprefix(" ") for a, b in zip(bounds, bounds[1:])]
+            yield batch.append_column("text", pa.array(texts, pa.string()))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` plus the text that its ``ids`` stand for."""
     pieces = pa.array(vocabulary.bytes, pa.binary())
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            parts = pieces.take(ids.flatten())
-            upto = np.concatenate([[0], np.cumsum(np.asarray(pa.compute.binary_length(parts)))])
-            bounds = np.concatenate([[0], np.cumsum(np.asarray(ids.value_lengths()))])
-            data = b"".join(parts.to_pylist())
-            texts = [
-                data[a:b].decode("utf-8", "replace").removeprefix(" ")
-                for a, b in zip(upto[bounds[:-1]], upto[bounds[1:]])
-            ]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decoded, f"{schema}, text string")
+    return encoded.mapInArrow(lambda batches: with_texts(batches, pieces), f"{schema}, text string")
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
@@ -217,5 +256,5 @@ def piece_codes(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, text) for every row of ``docs``; ``text`` is decoded from the ids."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = Vocabulary.load(model_file, by_merges=True)
-    encoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    encoded = encode_documents(docs, vocabulary, decode=True)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "text")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -45,6 +46,18 @@ def test_pieces_equal_the_vocabulary_library(spark):
     found = decode_documents(encode_documents(documents(spark), vocabulary), vocabulary).collect()
     expected = Counter((i, tuple(library.encode(t or "")), (t or "").replace("▁", " ")) for i, t in invented_texts())
     assert Counter((r.doc_id, tuple(r.ids), r.text) for r in found) == expected
+    in_one_step = encode_documents(documents(spark), vocabulary, decode=True).collect()
+    assert Counter((r.doc_id, tuple(r.ids), r.text) for r in in_one_step) == expected
+
+
+def test_pieces_of_a_very_long_word(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    library = SentencePieceProcessor(model_file=model("piece_bpe_32k.model"))
+    vocabulary = Vocabulary.load(model("piece_bpe_32k.model"), by_merges=True)
+    word = "".join(random.Random(3).choices("abcdefghij", k=5000))  # longer than any real word
+    found = encode_documents(documents(spark, [(1, word)]), vocabulary).collect()
+    assert [r.ids for r in found] == [library.encode(word)]
 
 
 def test_best_path_of_a_unigram_vocabulary(spark):
