@@ -32,11 +32,14 @@ class Attachment:
     """One source of the profile: its rows and the fields taken from them.
 
     ``rows`` has an ``email`` column, the ``_row_order`` key and ``fields``.
+    With ``kinds``, rows also have a ``kind`` column, and each of these kinds is
+    a source of its own, named by its kind, from one scan of the rows.
     """
 
     name: str
     rows: DataFrame
     fields: tuple[str, ...]
+    kinds: tuple[str, ...] = ()
 
 
 def exact_key(email: Column) -> Column:
@@ -59,7 +62,7 @@ def email_profile(
         frames.append(
             a.rows.select(
                 key(F.col("email")).alias(PROFILE_KEY),
-                F.lit(a.name).alias("_src"),
+                (F.col("kind") if a.kinds else F.lit(a.name)).alias("_src"),
                 F.col(ROW_ORDER),
                 F.struct(*[F.col(f) for f in a.fields]).alias(f"_p_{a.name}"),
             )
@@ -68,8 +71,9 @@ def email_profile(
     if drop_null_keys:
         stacked = stacked.where(F.col(PROFILE_KEY).isNotNull())
     firsts = [
-        F.min_by(F.col(f"_p_{a.name}"), F.when(F.col("_src") == a.name, F.col(ROW_ORDER))).alias(a.name)
+        F.min_by(F.col(f"_p_{a.name}"), F.when(F.col("_src") == source, F.col(ROW_ORDER))).alias(source)
         for a in attachments
+        for source in a.kinds or (a.name,)
     ]
     return stacked.groupBy(PROFILE_KEY).agg(*firsts)
 

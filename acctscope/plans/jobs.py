@@ -10,6 +10,8 @@ stored data, and a lost executor only costs the tasks of the current stage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,23 +120,25 @@ def dashboard_refresh_job(spark: SparkSession, root: str, output_dir: str, as_of
     return reports["service_usage"]
 
 
-def _job_dir(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/jobs/{name}"
+def _job_dir(spark: SparkSession, name: str, *inputs: object) -> str:
+    """The job's folder for these inputs: a rerun replaces its outputs, other inputs have their own."""
+    key = hashlib.sha256(repr([str(i) for i in inputs]).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/jobs/{name}-{key}"
 
 
 def account_profile_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Profiling job into the session's shared folder; returns the by-year report."""
-    return account_profile_job(spark, root, _job_dir(spark, "account_profile"), as_of)
+    return account_profile_job(spark, root, _job_dir(spark, "account_profile", root, as_of), as_of)
 
 
 def cross_reference_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cross-reference job into the session's shared folder; returns the enriched table."""
-    return cross_reference_job(spark, root, _job_dir(spark, "cross_reference"), as_of)
+    return cross_reference_job(spark, root, _job_dir(spark, "cross_reference", root, as_of), as_of)
 
 
 def dashboard_refresh_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Dashboard refresh into the session's shared folder; returns service usage."""
-    return dashboard_refresh_job(spark, root, _job_dir(spark, "dashboard"), as_of)
+    return dashboard_refresh_job(spark, root, _job_dir(spark, "dashboard", root, as_of), as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -182,6 +186,12 @@ def stored_snapshots(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def snapshot_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Load every stored account export into the snapshot table in the shared folder."""
+    """Load every account export of ``root`` into its snapshot table in the shared folder.
+
+    Returns the rows of these exports. Exports loaded earlier and no longer in
+    ``root`` stay in the stored table.
+    """
     batches = read_table(spark, root, "account_snapshots")
-    return ingest_snapshots(spark, batches, _job_dir(spark, "snapshot_store"))
+    dates = batches.select(snapshots.snapshot_date_of("source").alias("snapshot_date")).distinct()
+    stored = ingest_snapshots(spark, batches, _job_dir(spark, "snapshot_store", root))
+    return stored.join(F.broadcast(dates), "snapshot_date", "left_semi")  # one row per export

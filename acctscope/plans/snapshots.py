@@ -29,6 +29,11 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "account_snapshots")
 
 
+def account_histories(spark: SparkSession, root: str) -> DataFrame:
+    """``snapshot_rows`` dealt by account, so that steps per account need no further shuffle."""
+    return snapshot_rows(_snapshots(spark, root).repartition("user_id"))
+
+
 def snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """Distinct (snapshot_date, user_id) rows with email, created text and login date.
 
@@ -79,7 +84,7 @@ def login_regressions_frame(rows: DataFrame) -> DataFrame:
 
 def login_regressions(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose last login moves backwards or disappears between stored exports."""
-    return login_regressions_frame(snapshot_rows(_snapshots(spark, root)))
+    return login_regressions_frame(account_histories(spark, root))
 
 
 def active_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +149,10 @@ def snapshot_account_churn(spark: SparkSession, root: str) -> DataFrame:
 def export_vs_last_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose login in the current export is earlier than, or missing against,
     the latest stored export."""
-    rows = snapshot_rows(_snapshots(spark, root))
-    latest_date = rows.agg(F.max("snapshot_date").alias("snapshot_date"))
-    latest = rows.join(F.broadcast(latest_date), "snapshot_date").select(
+    snaps = _snapshots(spark, root)
+    taken = snapshot_date_of("source")
+    latest_date = snaps.agg(F.max(taken).alias("latest_date"))
+    latest = snapshot_rows(snaps.join(F.broadcast(latest_date), taken == F.col("latest_date"))).select(
         "user_id", F.col("last_login_date").alias("snapshot_login")
     )
     export = read_table(spark, root, "account_export").dropDuplicates(["user_id"]).select(
@@ -172,14 +178,12 @@ def snapshot_wide_frame(rows: DataFrame, dates: list | None = None) -> DataFrame
     """
     if dates is None:
         dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect() if r[0] is not None)
-    labels = [d.isoformat() for d in dates]
-    keyed = rows.withColumn("_label", F.date_format("snapshot_date", "yyyy-MM-dd"))
-    latest_email = F.max_by("email", "snapshot_date").alias("email")
-    emails = keyed.groupBy("user_id").agg(latest_email)
-    wide = keyed.groupBy("user_id").pivot("_label", labels).agg(F.max("last_login_date"))
-    return emails.join(wide, "user_id").select("user_id", "email", *labels)
+    return rows.groupBy("user_id").agg(
+        F.max_by("email", "snapshot_date").alias("email"),
+        *(F.max(F.when(F.col("snapshot_date") == d, F.col("last_login_date"))).alias(d.isoformat()) for d in dates),
+    )
 
 
 def snapshot_wide(spark: SparkSession, root: str) -> DataFrame:
     """Last-login date of every account in each stored export, side by side."""
-    return snapshot_wide_frame(snapshot_rows(_snapshots(spark, root)))
+    return snapshot_wide_frame(account_histories(spark, root))

@@ -89,11 +89,10 @@ def attachments(tables: dict[str, DataFrame], sports_together: bool = False) ->
     else:
         out.append(Attachment("sports_casual", casual, ("sports_created_date",)))
         out.append(Attachment("sports_seasonal", seasonal, ("sports_created_date",)))
-    orders = ex.order_rows(tables["form_orders"])
-    for code in ex.ORDER_CLASSES.values():
-        out.append(
-            Attachment(f"order_{code}", orders.where(F.col("class") == code), ("order_code", "lodged_date"))
-        )
+    orders = ex.order_rows(tables["form_orders"]).where(F.col("class").isNotNull())
+    orders = orders.withColumn("kind", F.concat(F.lit("order_"), F.col("class")))
+    kinds = tuple(f"order_{code}" for code in ex.ORDER_CLASSES.values())
+    out.append(Attachment("orders", orders, ("order_code", "lodged_date"), kinds))
     return out
 
 
@@ -104,7 +103,7 @@ def _same_order_key(items: list[Attachment]) -> list[Attachment]:
         key = F.col("_row_order")
         if "system" not in a.rows.schema["_row_order"].dataType.fieldNames():
             key = F.struct(F.lit(0).alias("system"), key.alias("at"))
-        out.append(Attachment(a.name, a.rows.withColumn("_row_order", key), a.fields))
+        out.append(Attachment(a.name, a.rows.withColumn("_row_order", key), a.fields, a.kinds))
     return out
 
 

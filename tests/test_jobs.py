@@ -23,3 +23,28 @@ def test_cross_reference_job_publishes_every_service_overlap(spark, data_dir):
         cols = expected.columns
         got = stored.where(F.col("base") == code).select(*cols)
         assert_same(rows_of_spark(got, cols), rows_of_spark(expected, cols), f"{code}_overlap")
+
+
+def test_each_input_has_its_own_stored_snapshots(spark, data_dir):
+    """The second input holds one export only; the first result stays whole."""
+    root = f"{data_dir}/odd"
+    other = tempfile.mkdtemp(prefix="exports-")
+    snapshots = spark.read.parquet(f"{root}/account_snapshots.parquet")
+    last = snapshots.agg(F.max("source")).first()[0]
+    snapshots.where(F.col("source") == last).write.parquet(f"{other}/account_snapshots.parquet")
+    first = jobs.snapshot_ingest_upsert(spark, root)
+    number = first.count()
+    second = jobs.snapshot_ingest_upsert(spark, other)
+    assert second.select("snapshot_date").distinct().count() == 1
+    assert first.count() == number > second.count()
+
+
+def test_a_second_run_leaves_the_first_result_readable(spark, data_dir):
+    first = jobs.account_profile_run(spark, f"{data_dir}/odd")
+    jobs.account_profile_run(spark, f"{data_dir}/sf0.001")
+    assert first.where("created_year = 'Total'").count() == 1
+
+
+def test_orders_are_scanned_once(spark, data_dir):
+    plan = usage.account_usage(spark, f"{data_dir}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 11  # the accounts and ten extracts
