@@ -1,13 +1,13 @@
 """Find test items that stand in training documents, also edited or paraphrased.
 
-Runs of ``SEED_WORDS`` words of each test item are counted in the whole corpus.
-Runs that stand there over ``COMMON`` times as often as the item's middle run
-are ordinary phrases, the others are its seeds; so an item keeps seeds even if
-it leaked a thousand times. Wherever a seed stands in a
-document, the words around it are aligned with the whole item by local
-(Smith-Waterman) alignment: each equal word adds one, each changed, missing or
-added word takes ``PENALTY``. An item counts as leaked when the best alignment
-reaches ``LEAST_SHARE`` of the score of an exact copy.
+Every run of ``SEED_WORDS`` words of a test item is a seed, however often it
+stands in the corpus, so an item is found in any number of documents. Wherever
+a seed stands in a document, the words around it are aligned with the whole
+item by local (Smith-Waterman) alignment: each equal word adds one, each
+changed, missing or added word takes ``PENALTY``. An item counts as leaked when
+the best alignment reaches ``LEAST_SHARE`` of the score of an exact copy. Most
+seeds are ordinary phrases; where too few of the words around them are words of
+the item to reach that score, the alignment is left out.
 
 Words are runs of letters, digits and non-ASCII characters, A-Z in lower case,
 so punctuation doesn't matter. Items with fewer than ``LEAST_WORDS`` words say
@@ -36,10 +36,12 @@ from acctscope.llm.word_hashes import LOWER, SpanHasher, mix, text_of, text_slic
 
 SEED_WORDS = 3
 LEAST_WORDS = 8
-COMMON = 20
 PENALTY = 0.5
 LEAST_SHARE = 0.5
 BLOCK_ITEMS = 20_000
+PAIRS = 1 << 20  # seeds in texts that are looked at together
+WINDOW_WORDS = 1 << 21  # words around them that are looked at together
+OWN_BITS = np.uint64(64 - 23)
 
 PLAIN = LOWER.copy()
 PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
@@ -78,23 +80,17 @@ class Items:
         self.runs = np.concatenate([*runs, np.zeros(0, np.uint64)])
         self.item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
         self.place = np.concatenate([*(np.arange(len(r)) for r in runs), np.zeros(0, int)])
-        self.sort()
-
-    def sort(self) -> None:
         order = np.argsort(self.runs, kind="stable")
         self.runs, self.item, self.place = self.runs[order], self.item[order], self.place[order]
         # A small table tells most runs of ordinary text apart from all seeds.
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.runs >> np.uint64(42)] = True
-
-    def keep_rare(self, counts: pd.DataFrame) -> None:
-        """Drop the common runs of each item; ``counts`` has how often runs stand in the corpus."""
-        known = pd.Series(counts["number"].to_numpy(), counts["run"].to_numpy().view(np.uint64))
-        number = known.reindex(self.runs, fill_value=0)
-        middle = pd.Series(number.to_numpy()).groupby(self.item).transform("median")
-        rare = number.to_numpy() <= COMMON * np.maximum(middle.to_numpy(), 1)
-        self.runs, self.item, self.place = self.runs[rare], self.item[rare], self.place[rare]
-        self.sort()
+        # Another one has the words of each item, shifted by a number of the item's own.
+        self.sizes = np.array([len(w) for w in self.words], int)
+        self.shift = mix(np.arange(1, len(runs) + 1, dtype=np.uint64))
+        self.own = np.zeros(1 << 23, bool)
+        for words, shift in zip(self.words, self.shift):
+            self.own[words + shift >> OWN_BITS] = True
 
     def found(self, runs: np.ndarray) -> np.ndarray:
         """Places in ``runs`` that equal a run of an item."""
@@ -104,6 +100,30 @@ class Items:
         near = np.minimum(np.searchsorted(self.runs, runs[at]), len(self.runs) - 1)
         return at[self.runs[near] == runs[at]]
 
+    def slack(self, item: np.ndarray) -> np.ndarray:
+        """Words by which a copy may be shifted against the item."""
+        return self.sizes[item] // 4 + 4
+
+    def may_align(self, item: np.ndarray, begin: np.ndarray, text: np.ndarray, words: np.ndarray, texts: np.ndarray):
+        """Whether enough words of each window are words of its item; never false for a leak."""
+        width = self.sizes[item] + 3 * self.slack(item)
+        enough = np.zeros(len(item), bool)
+        upto = np.cumsum(width)
+        row = 0
+        while row < len(item):
+            end = max(row + 1, int(np.searchsorted(upto, upto[row] + WINDOW_WORDS)))
+            size = width[row:end]
+            window = np.repeat(np.arange(row, end), size)
+            first = np.cumsum(size) - size
+            places = np.arange(len(window)) + np.repeat(begin[row:end] - first, size)
+            inside = (places >= 0) & (places < len(words))
+            places = np.clip(places, 0, len(words) - 1)
+            known = self.own[words[places] + self.shift[item[window]] >> OWN_BITS]
+            number = np.add.reduceat(known & inside & (texts[places] == text[window]), first, dtype=int)
+            enough[row:end] = number >= LEAST_SHARE * self.sizes[item[row:end]]
+            row = end
+        return enough
+
 
 def best_alignment(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Score and last word of the best local alignment of ``item`` in each row of ``windows``."""
@@ -128,15 +148,27 @@ def leaks_in(items: Items, words: np.ndarray, texts: np.ndarray) -> list[tuple[i
     at = at[texts[at] == texts[np.minimum(at + SEED_WORDS - 1, len(texts) - 1)]]
     low = np.searchsorted(items.runs, runs[at])
     number = np.searchsorted(items.runs, runs[at], "right") - low
+    upto = np.cumsum(number)
+    result, row = [], 0
+    while row < len(at):
+        end = max(row + 1, int(np.searchsorted(upto, upto[row] + PAIRS)))
+        result += leaks_at(items, words, texts, at[row:end], low[row:end], number[row:end])
+        row = end
+    return result
+
+
+def leaks_at(items: Items, words: np.ndarray, texts: np.ndarray, at: np.ndarray, low: np.ndarray, number: np.ndarray):
+    """Leaks around the places ``at``, each holding ``number`` seeds from ``low`` on."""
     seed = np.repeat(low - np.cumsum(number) + number, number) + np.arange(number.sum())
-    at = np.repeat(at, number)
-    found = pd.DataFrame({"item": items.item[seed], "text": texts[at], "begin": at - items.place[seed]})
+    at, item = np.repeat(at, number), items.item[seed]
+    slack = items.slack(item)
+    begin = (at - items.place[seed]) // slack * slack - slack
+    found = pd.DataFrame({"item": item, "text": texts[at], "begin": begin}).drop_duplicates()
+    found = found[items.may_align(*(found[c].to_numpy() for c in ("item", "begin", "text")), words, texts)]
     result = []
     for item, hits in found.groupby("item"):
-        own = items.words[item]
-        slack = len(own) // 4 + 4
-        hits = hits.assign(begin=hits["begin"] // slack * slack).drop_duplicates()
-        begin, text = hits["begin"].to_numpy() - slack, hits["text"].to_numpy()
+        own, slack = items.words[item], int(items.slack(item))
+        begin, text = hits["begin"].to_numpy(), hits["text"].to_numpy()
         places = begin[:, None] + np.arange(len(own) + 3 * slack)
         inside = (places >= 0) & (places < len(words))
         places = np.clip(places, 0, len(words) - 1)
@@ -164,13 +196,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def leaks_of_block(texts: DataFrame, items: Items) -> DataFrame:
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in text_slices(batch["text"]):
-                runs = word_runs(plain_words(data, offsets)[0])
-                run, number = np.unique(runs[items.found(runs)], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"run": run.view(np.int64), "number": number})
-
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch["text"]):
@@ -184,10 +209,6 @@ def leaks_of_block(texts: DataFrame, items: Items) -> DataFrame:
                         "first_word": pa.array(first, pa.int64()), "last_word": pa.array(last, pa.int64()),
                     })
 
-    counts = texts.select("text").mapInArrow(counted, "run long, number long").groupBy("run").agg(
-        F.sum("number").alias("number")
-    )
-    items.keep_rare(counts.toPandas())  # one row per run of the block's items
     best = F.max(F.struct("share", "first_word", "last_word")).alias("best")
     return texts.mapInArrow(matched, LEAKS).groupBy("row_key", "item_id").agg(best).select("row_key", "item_id", "best.*")
 

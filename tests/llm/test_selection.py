@@ -42,6 +42,19 @@ def test_exact_and_edited_items_are_found(spark):
     assert find_leaks(documents(spark, []), tests).count() == 0
 
 
+def test_edited_item_is_found_in_any_number_of_documents(spark):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(3, 7))) for _ in range(n)]
+    item = words(40)
+    edited = [w if i % 5 else "changed" for i, w in enumerate(item)]
+    rows = [(i, " ".join(words(20) + edited + words(20))) for i in range(50)] + [(90, " ".join(words(80)))]
+    docs = documents(spark, rows)
+    leaks = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    found = leaks.join(docs.select("doc_id", row_key().alias("row_key")), "row_key").collect()
+    assert {r.doc_id for r in found} == set(range(50))
+    assert all(0.5 <= r.share < 1 for r in found)
+
+
 PAGE = (
     "<html><body><header>Site</header><nav><a href=x>Home</a></nav><div class=ad>Buy now, this is a long advert</div>"
     "<article><h1>Title &amp; more</h1><p>A first   paragraph<br>of <b>text</b><p>Short.</p><script>x='</p>'</script>"
