@@ -3,7 +3,8 @@
 The tokenizer first splits text into stretches and encodes each by itself. Cuts
 that it always makes are found here in vector form: before white space, and
 between a letter and a following ASCII sign. The parts between such cuts repeat
-a lot, so each distinct part goes through the tokenizer once per worker.
+a lot, so each distinct part goes through the tokenizer once per worker. A text
+that holds an added token of the tokenizer, such as an end mark, is one part.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ class PartEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
@@ -71,12 +72,26 @@ class PartEncoder:
         self.used += total
         return begin, number
 
+    def join_marked(self, starts: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """``starts`` without those inside texts that hold an added token."""
+        whole, joined = data.tobytes(), np.zeros(len(offsets), bool)
+        for token in self.added:
+            at = whole.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                joined[text] = True
+                at = whole.find(token, int(offsets[text + 1]))
+        if not joined.any():
+            return starts
+        text = np.searchsorted(offsets, starts, "right") - 1
+        return starts[~joined[text] | (starts == offsets[text])]
+
     def encode(self, texts: pa.Array):
         """(ids, sizes) for runs of texts: all token ids end to end, and the number of each text."""
         for _, data, offsets in text_slices(texts):
             if self.used > KEPT_IDS:
                 self.clear()
-            starts = part_starts(data, offsets)
+            starts = self.join_marked(part_starts(data, offsets), data, offsets)
             ends = np.append(starts[1:], len(data))[:len(starts)]
             hashes = SpanHasher(data).spans(starts, ends)
             place = hashes >> np.uint64(64 - MEMORY_BITS)

@@ -9,8 +9,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from acctscope.llm.byte_pieces import PartEncoder
 from acctscope.llm.lm_score import one_in_seven, score_documents
 from acctscope.llm.piece_codes import Vocabulary, decode_documents, encode_documents, encode_words
 from acctscope.llm.tables import read_text_table
@@ -38,6 +41,18 @@ def test_token_files_give_back_all_ids(spark):
     assert [tuple(r.ids) for r in read_token_files(spark, path, 902).collect()] == [(*tokenizer.encode("one").ids, 0)]
 
 
+def test_added_tokens_in_texts_are_encoded_as_by_the_library():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(model("byte_bpe_50k.json"))
+    # Invented texts with an end mark in them.
+    texts = ["before it", "one <|endoftext|> two, three", "", "<|endoftext|>", "a<|endoftext|><|endoftext|>b c", "<|endof", "text|> d"]
+    (ids, sizes), = PartEncoder(model("byte_bpe_50k.json")).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 50256 in found[1]
+
+
 def test_pieces_equal_the_vocabulary_library(spark):
     from sentencepiece import SentencePieceProcessor
 
