@@ -24,13 +24,18 @@ from acctscope.llm.page_blocks import Block, page_blocks
 from acctscope.llm.tables import read_text_table
 
 NEXT_TO = 0.5  # cost of parting neighbours in page order
+LONG_PARAGRAPH = 1000  # characters that outweigh any name of the elements around them
 SAME_ELEMENT = 0.5  # more, if the same element holds both
 
 
 def evidence(block: Block) -> float:
     """Cost of leaving the block out (positive) or of keeping it (negative)."""
     length = min(2.0, len(block.text) / 80)
-    return 2 * length - 0.5 + 3 * block.article - 4 * block.linked - 8 * block.around
+    if block.around:  # says less of a long paragraph without links
+        named = -8 * max(0.0, 1 - len(block.text) * (1 - block.linked) / LONG_PARAGRAPH)
+    else:
+        named = 3 * block.article
+    return 2 * length - 0.5 + named - 4 * block.linked
 
 
 def cut_edges(blocks: list[Block]) -> dict[tuple[int, int], float]:

@@ -69,6 +69,22 @@ def test_page_text(spark):
     assert found == {1: (expected, len(expected)), 2: ("", 0), 3: ("", 0)}
 
 
+def test_names_of_wrappers_do_not_drop_the_article():
+    story = ["The river rose by two metres in one night, and the old bridge did not hold. " * 3 + str(i) for i in range(4)]
+    inner = "".join(f"<p>{p}</p>" for p in story)
+    aside = "<div class=comments><p>A comment of a reader, which is no part of the article above</p></div>"
+    for page in (
+        f"<div class='content has-sidebar'>{inner}{aside}</div>",
+        f"<div class='main no-comments'>{inner}</div>{aside}",
+        f"<form id=form1><div>{inner}</div>{aside}</form>",
+        f"<div class='sidebar-right'><article>{inner}</article>{aside}</div>",
+        f"<div class='content share'>{inner}</div>{aside}",
+    ):
+        assert main_text(f"<html><body>{page}</body></html>") == "\n\n".join(story), page
+    long = "A paragraph without links that is far too long for a notice. " * 20
+    assert main_text(f"<p>{'Another text. ' * 90}</p><div class=notice><p>{long}</p></div>").endswith(long.strip())
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(5)
     for _ in range(200):
