@@ -14,7 +14,10 @@ form a run, whose bytes get a name (a hash):
 * runs with the same name are copies of each other and fully repeated;
 * a run whose key stands nowhere else has no repeated string;
 * only where different runs share a key, one run of each name is cut out of its
-  text, and the strings in it are compared bucket by bucket of keys.
+  text, and the strings in it are compared bucket by bucket of keys. A passage
+  in many texts gives one key a different run for each text around it; strings
+  of keys with more than ``KEY_BYTES`` of runs are counted one by one instead,
+  so no key has to fit into one task.
 
 Texts are compared as UTF-8 bytes by 64-bit hashes. Null text counts as empty.
 Texts shorter than ``LENGTH`` bytes stay whole. Repeated rows are copies of each
@@ -38,7 +41,9 @@ from acctscope.sources.scratch import ScratchTable
 LENGTH = 200
 KEY = 40
 PLACE_BITS = np.uint64((1 << 26) - 1)
+STRING_BYTES = 1 << 17  # of cut-out runs whose strings are listed at once
 BUCKET_BYTES = 16 << 20  # of cut-out runs that are compared at once
+KEY_BYTES = 4 << 20  # of cut-out runs of one key that go into a bucket
 
 RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -135,6 +140,46 @@ def compare_runs(runs: pa.Table) -> pa.Table:
     })
 
 
+def strings_of_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(string, row_key, start, copies) for every string in cut-out runs."""
+    for batch in batches:
+        for row, data, offsets in text_slices(batch["bytes"], STRING_BYTES):
+            number = np.diff(offsets) - LENGTH + 1
+            run = np.repeat(np.arange(len(number)), number)
+            inside = np.arange(len(run)) - (np.cumsum(number) - number)[run]
+            take = pa.array(run + row)
+            yield pa.RecordBatch.from_pydict({
+                "string": SpanHasher(data).windows(LENGTH)[offsets[run] + inside].view(np.int64),
+                "row_key": batch["row_key"].take(take),
+                "start": batch["start"].to_numpy()[run + row] + inside,
+                "copies": batch["copies"].take(take),
+            })
+
+
+def repeated_strings(cut: DataFrame) -> DataFrame:
+    """(row_key, start, number) for stretches of strings in ``cut`` that stand there more than once."""
+    bytes_of = F.sum(F.octet_length("bytes"))
+    size = cut.agg(bytes_of).first()[0] or 0
+    bucket = F.pmod(F.xxhash64("key"), F.lit(size // BUCKET_BYTES + 1)).alias("bucket")
+    # At most one row for each KEY_BYTES of runs.
+    large = F.broadcast(stored(
+        cut.groupBy("key").agg(bytes_of.alias("size")).where(F.col("size") > KEY_BYTES).select("key"), "passage-large-keys"
+    ))
+    small = cut.join(large, "key", "left_anti").groupBy(bucket).applyInArrow(
+        compare_runs, "row_key binary, start long, number long"
+    )
+    strings = cut.join(large, "key", "left_semi").select("row_key", "start", "copies", "bytes").mapInArrow(
+        strings_of_runs, "string long, row_key binary, start long, copies long"
+    )
+    repeated = stored(
+        strings.groupBy("string").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("string"),
+        "passage-strings",
+    )
+    # Copied runs are known to be repeated.
+    single = strings.where("copies = 1").join(repeated, "string").select("row_key", "start", F.lit(1).cast("long").alias("number"))
+    return small.unionByName(single)
+
+
 def remove_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the bytes that repeated strings cover."""
     for batch in batches:
@@ -168,14 +213,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         ),
         "passage-runs",
     )
-    keys = runs.rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("all"), F.min("name").alias("least"), F.max("name").alias("most")
-    ).where(F.col("all") > 1).select("key", "all", (F.col("least") != F.col("most")).alias("mixed"))
+    # Counts are stored before they are joined: Spark doesn't split a frequent key in the stage that groups by it.
+    keys = stored(
+        runs.rows.groupBy("key").agg(
+            F.count(F.lit(1)).alias("all"), F.min("name").alias("least"), F.max("name").alias("most")
+        ).where(F.col("all") > 1).select("key", "all", (F.col("least") != F.col("most")).alias("mixed")),
+        "passage-keys",
+    )
     shared = stored(runs.rows.join(keys, "key"), "passage-shared")
     runs.delete()
     place = F.xxhash64("row_key", "start")
-    names = shared.where("mixed").groupBy("key", "name").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")
+    names = stored(
+        shared.where("mixed").groupBy("key", "name").agg(
+            F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")
+        ),
+        "passage-names",
     )
     marked = (
         shared.join(names, ["key", "name"], "left")
@@ -203,10 +255,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .mapInArrow(cut_out_runs, "key long, row_key binary, start long, copies long, bytes binary"),
         "passage-cuts",
     )
-    size = cut.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("key"), F.lit(size // BUCKET_BYTES + 1)).alias("bucket")
-    found = cut.groupBy(bucket).applyInArrow(compare_runs, "row_key binary, start long, number long")
-    stretches = found.groupBy("row_key").agg(F.collect_list(F.struct("start", "number")).alias("parts"))
+    stretches = repeated_strings(cut).groupBy("row_key").agg(F.collect_list(F.struct("start", "number")).alias("parts"))
     copied = F.transform(
         F.filter("runs", lambda r: r["copies"] > 1), lambda r: F.struct(r["start"].alias("start"), r["number"].alias("number"))
     )

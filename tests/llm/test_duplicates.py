@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
 import pytest
 
+from acctscope.llm import repeated_passages
 from acctscope.llm.line_windows import drop_repeated_lines
 from acctscope.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from acctscope.llm.repeated_passages import remove_repeated_passages
@@ -43,8 +45,7 @@ def test_groups_equal_all_pairs(spark, width):
         assert kept.count() == len({g for g, s in zip(group, sets) if s}) + without_words
 
 
-def test_passages_equal_all_strings(spark):
-    rows = invented_texts()
+def without_repeated_strings(rows: list) -> Counter:
     texts = [(t or "").encode() for _, t in rows]
     seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
     expected = Counter()
@@ -56,8 +57,31 @@ def test_passages_equal_all_strings(spark):
         kept = bytes(b for b, g in zip(t, gone) if not g)
         spans = sum(g and not before for g, before in zip(gone, [False, *gone]))
         expected[doc_id, len(t), sum(gone), spans, hashlib.sha256(kept).hexdigest()] += 1
+    return expected
+
+
+def test_passages_equal_all_strings(spark):
     found = remove_repeated_passages(documents(spark)).drop("kept").collect()
-    assert Counter(map(tuple, found)) == expected
+    assert Counter(map(tuple, found)) == without_repeated_strings(invented_texts())
+
+
+def test_no_key_of_a_common_passage_is_compared_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage, limit, compare = letters(300), 16 << 10, repeated_passages.compare_runs
+
+    def compare_few(runs):
+        sizes = Counter()
+        for key, part in zip(runs["key"].to_pylist(), runs["bytes"].to_pylist()):
+            sizes[key] += len(part)
+        assert max(sizes.values()) <= limit
+        return compare(runs)
+
+    monkeypatch.setattr(repeated_passages, "compare_runs", compare_few)
+    monkeypatch.setattr(repeated_passages, "KEY_BYTES", limit, raising=False)
+    rows = [(i, letters(250) + passage + letters(250)) for i in range(300)]
+    found = remove_repeated_passages(documents(spark, rows)).drop("kept").collect()
+    assert Counter(map(tuple, found)) == without_repeated_strings(rows)
 
 
 def test_later_line_windows_go(spark):
