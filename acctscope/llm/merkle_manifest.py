@@ -39,8 +39,8 @@ CLIMB = """
 WITH RECURSIVE climb (run, up, up_copies, path, folded) AS (
     SELECT run, up, up_copies, path, folded FROM {runs}
     UNION ALL
-    SELECT c.run, n.up, n.up_copies, concat(c.path, n.earlier, n.later),
-           transform(c.folded, h -> sha2(concat(n.earlier, h, n.later), 256))
+    SELECT c.run, n.up, n.up_copies, concat(c.path, unhex(concat(n.earlier, n.later))),
+           transform(c.folded, h -> unhex(sha2(concat(n.earlier, lower(hex(h)), n.later), 256)))
     FROM climb c JOIN {links} n ON n.id = c.up AND n.copy = pmod(hash(c.run), c.up_copies)
 )
 SELECT run, path, folded FROM climb WHERE up = {root}
@@ -109,15 +109,18 @@ def levels_above(nodes: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
 
 
 def climb(runs: DataFrame, links: DataFrame, root: str) -> DataFrame:
-    """(run, path, folded) for every run of leaves: the siblings passed on its way to ``root``, and what it folds to."""
+    """(run, path, folded) for every run of leaves: the siblings passed on its way to ``root``, and what it folds to.
+
+    All hashes are bytes here, half as long as their text.
+    """
     spark = runs.sparkSession
     only = F.col("hash") == F.col("nodes.hash")[0]  # the only leaf of its tree is not hashed again
     fold = lambda node, i: F.when(only, node["received"]).otherwise(F.sha2(F.concat(
         joined(F.slice("nodes.hash", F.lit(1), i)), node["received"], joined(F.slice("nodes.hash", i + 2, F.lit(RUN)))
     ), 256))
     start = runs.select(
-        F.col("id").alias("run"), F.col("id").alias("up"), F.lit(1).alias("up_copies"), F.lit("").alias("path"),
-        F.transform("nodes", fold).alias("folded"),
+        F.col("id").alias("run"), F.col("id").alias("up"), F.lit(1).alias("up_copies"),
+        F.lit(b"").alias("path"), F.transform("nodes", lambda node, i: F.unhex(fold(node, i))).alias("folded"),
     )
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")
@@ -159,8 +162,8 @@ def check_received(docs: DataFrame, **received: Column) -> DataFrame:
         .select("*", *siblings("nodes.hash"))
         .select(
             "node.doc_id", F.col("node.hash").alias("leaf"), "subroot", F.lit(root["hash"]).alias("root"),
-            F.sha2(F.concat("earlier", "later", "path"), 256).alias("proof_sha256"),
-            F.col("folded")[F.col("i")].alias("folded_root"),
+            F.sha2(F.concat("earlier", "later", F.lower(F.hex("path"))), 256).alias("proof_sha256"),
+            F.lower(F.hex(F.col("folded")[F.col("i")])).alias("folded_root"),
         )
         .withColumn("verified", F.col("folded_root") == F.col("root"))
     )
