@@ -26,5 +26,6 @@ def read_table_stream(
         reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    df = reader.parquet(folder if pattern else f"{folder.rstrip('/')}/{name}.parquet")
+    # A pattern, since Spark takes a plain path for a folder, even if it is a single file.
+    df = reader.parquet(folder if pattern else f"{folder.rstrip('/')}/{name}.parque[t]")
     return with_row_order(df) if ordered else df
