@@ -11,7 +11,6 @@ from acctscope.functions.text import (
     blank_to_null,
     folder_text,
     normalize_email,
-    plain_text,
     replace_first,
     table_text,
 )
@@ -29,7 +28,6 @@ __all__ = [
     "parse_compact_month",
     "parse_day_month_year",
     "parse_iso_date",
-    "plain_text",
     "replace_first",
     "snapshot_date_of",
     "table_text",

@@ -37,19 +37,6 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def plain_text(c: Column | str) -> Column:
-    """Text kept exactly as stored."""
-    return _col(c)
-
-
-TEXT_RULES = {
-    "table": table_text,
-    "folder": folder_text,
-    "blank": blank_to_null,
-    "plain": plain_text,
-}
-
-
 def replace_first(c: Column | str, pattern: str, replacement: str) -> Column:
     """Replace only the first match of a regular expression.
 

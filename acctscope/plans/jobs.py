@@ -38,13 +38,8 @@ def _text_table(spark: SparkSession, root: str, name: str, ordered: bool = False
     return with_row_order(df) if ordered else df
 
 
-def account_profile_job(spark: SparkSession, root: str, output_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Profile the export: cleaned table plus yearly, login-year and monthly reports.
-
-    Returns the published accounts-by-year report (6 and 12 month activity).
-    """
-    out = output_dir.rstrip("/")
-    export = _text_table(spark, root, "account_export")
+def publish_profile(export: DataFrame, out: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned accounts plus yearly, login-year and monthly reports; returns the yearly one."""
     base = publish(acc.account_base_frame(export), f"{out}/account_base")
     activity = acc.with_activity(base, as_of)
     by_year = publish(acc.accounts_by_year_frame(activity), f"{out}/accounts_by_year_active_6_12")
@@ -54,6 +49,14 @@ def account_profile_job(spark: SparkSession, root: str, output_dir: str, as_of=D
     return by_year
 
 
+def account_profile_job(spark: SparkSession, root: str, output_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Profile the export: cleaned table plus yearly, login-year and monthly reports.
+
+    Returns the published accounts-by-year report (6 and 12 month activity).
+    """
+    return publish_profile(_text_table(spark, root, "account_export"), output_dir.rstrip("/"), as_of)
+
+
 def _sources_as_text(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     tables = {
         name: _text_table(spark, root, name, ordered=True)
@@ -67,8 +70,8 @@ def _sources_as_text(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return tables
 
 
-def _usage_reports(spark: SparkSession, root: str, out: str, as_of, with_matrix: bool) -> dict[str, DataFrame]:
-    tables = _sources_as_text(spark, root)
+def publish_usage(tables: dict[str, DataFrame], out: str, as_of, with_matrix: bool = True) -> dict[str, DataFrame]:
+    """Enriched account table and every usage report of ``tables`` (extracts with their order key)."""
     enriched = publish(usage.usage_frame(tables, as_of), f"{out}/account_usage_enriched")
     signatures = publish(usage.usage_signatures(enriched), f"{out}/usage_signatures")
     reports = {"enriched": enriched}
@@ -76,7 +79,7 @@ def _usage_reports(spark: SparkSession, root: str, out: str, as_of, with_matrix:
     reports["service_count_distribution"] = publish(
         usage.distribution_frame(enriched), f"{out}/service_count_distribution"
     )
-    reports["source_freshness"] = publish(quality.source_freshness(spark, root), f"{out}/source_freshness")
+    reports["source_freshness"] = publish(quality.source_freshness_frame(tables), f"{out}/source_freshness")
     overlap = publish(usage.overlap_long_frame(signatures), f"{out}/service_overlap_long")
     # Every service's own overlap table in one write: one folder per base
     # service (base=<code>), read back with the base as a partition column.
@@ -97,7 +100,7 @@ def cross_reference_job(spark: SparkSession, root: str, output_dir: str, as_of=D
     Returns the published enriched account table.
     """
     out = output_dir.rstrip("/")
-    reports = _usage_reports(spark, root, out, as_of, with_matrix=True)
+    reports = publish_usage(_sources_as_text(spark, root), out, as_of)
     return reports["enriched"].select(*usage.USAGE_COLUMNS)
 
 
@@ -107,8 +110,8 @@ def dashboard_refresh_job(spark: SparkSession, root: str, output_dir: str, as_of
     Returns the published service usage table.
     """
     out = output_dir.rstrip("/")
-    export = _text_table(spark, root, "account_export")
-    base = acc.account_base_frame(export)
+    tables = _sources_as_text(spark, root)
+    base = acc.account_base_frame(tables["account_export"])
     yearly = acc.accounts_by_year_frame(acc.with_activity(base, as_of))
     publish(
         yearly.select("created_year", "count", F.col("active_6_months").alias("active"),
@@ -116,11 +119,11 @@ def dashboard_refresh_job(spark: SparkSession, root: str, output_dir: str, as_of
         f"{out}/accounts_by_year_active_6m",
     )
     publish(acc.monthly_creations_frame(base), f"{out}/monthly_creations")
-    reports = _usage_reports(spark, root, out, as_of, with_matrix=False)
+    reports = publish_usage(tables, out, as_of, with_matrix=False)
     return reports["service_usage"]
 
 
-def _job_dir(spark: SparkSession, name: str, *inputs: object) -> str:
+def job_dir(spark: SparkSession, name: str, *inputs: object) -> str:
     """The job's folder for these inputs: a rerun replaces its outputs, other inputs have their own."""
     key = hashlib.sha256(repr([str(i) for i in inputs]).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/jobs/{name}-{key}"
@@ -128,17 +131,17 @@ def _job_dir(spark: SparkSession, name: str, *inputs: object) -> str:
 
 def account_profile_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Profiling job into the session's shared folder; returns the by-year report."""
-    return account_profile_job(spark, root, _job_dir(spark, "account_profile", root, as_of), as_of)
+    return account_profile_job(spark, root, job_dir(spark, "account_profile", root, as_of), as_of)
 
 
 def cross_reference_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cross-reference job into the session's shared folder; returns the enriched table."""
-    return cross_reference_job(spark, root, _job_dir(spark, "cross_reference", root, as_of), as_of)
+    return cross_reference_job(spark, root, job_dir(spark, "cross_reference", root, as_of), as_of)
 
 
 def dashboard_refresh_run(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Dashboard refresh into the session's shared folder; returns service usage."""
-    return dashboard_refresh_job(spark, root, _job_dir(spark, "dashboard", root, as_of), as_of)
+    return dashboard_refresh_job(spark, root, job_dir(spark, "dashboard", root, as_of), as_of)
 
 
 # ---------------------------------------------------------------------------
@@ -193,5 +196,5 @@ def snapshot_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """
     batches = read_table(spark, root, "account_snapshots")
     dates = batches.select(snapshots.snapshot_date_of("source").alias("snapshot_date")).distinct()
-    stored = ingest_snapshots(spark, batches, _job_dir(spark, "snapshot_store", root))
+    stored = ingest_snapshots(spark, batches, job_dir(spark, "snapshot_store", root))
     return stored.join(F.broadcast(dates), "snapshot_date", "left_semi")  # one row per export

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from acctscope.functions.aggregates import count_when, max_strict
 from acctscope.functions.dates import parse_compact_date, parse_day_month_year, parse_iso_date
 from acctscope.functions.text import MISSING_TEXT, folder_text
+from acctscope.operators.dedupe import keep_first
 from acctscope.plans import extracts as ex
 from acctscope.plans.accounts import account_base_frame
+from acctscope.plans.usage import load_sources
 from acctscope.sources.tables import read_table
 
 # Text shown for a source whose extract carries no usable date.
@@ -28,7 +30,9 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _freshness(spark: SparkSession, root: str, strict: bool) -> DataFrame:
+def source_freshness_frame(tables: dict[str, DataFrame], strict: bool = True) -> DataFrame:
+    """Latest date per source of ``tables`` (extracts with their order key, and the account export)."""
+    spark = tables["account_export"].sparkSession
     latest = max_strict if strict else F.max
 
     def one(source: str, df: DataFrame, column: str, as_text: bool = False) -> DataFrame:
@@ -38,21 +42,18 @@ def _freshness(spark: SparkSession, root: str, strict: bool) -> DataFrame:
             F.lit(source).alias("source"), "max_date"
         )
 
-    def o(name: str) -> DataFrame:
-        return read_table(spark, root, name, ordered=True)
-
-    accounts = account_base_frame(read_table(spark, root, "account_export"))
-    orders = read_table(spark, root, "form_orders").select(folder_text("lodged_date").alias("lodged_date"))
+    accounts = account_base_frame(tables["account_export"])
+    orders = tables["form_orders"].select(folder_text("lodged_date").alias("lodged_date"))
     parts = [
         one("accounts", accounts, "created_date"),
-        one("rates", ex.rates_first_by_email(spark, root), "rates_created_date"),
-        one("dogs", ex.dogs_first_by_email(spark, root), "dogs_created_date"),
-        one("accommodation", ex.accommodation_first_by_email(spark, root), "accomm_created_date"),
-        one("library_room", ex.room_bookings_first_by_email(spark, root), "room_booking_date"),
-        one("sports", ex.sports_first_by_email_frame(o("sports_casual"), o("sports_seasonal")),
+        one("rates", keep_first(ex.rates_rows(tables["rates_extract"]), "email"), "rates_created_date"),
+        one("dogs", keep_first(ex.dogs_rows(tables["dog_registrations"]), "email"), "dogs_created_date"),
+        one("accommodation", keep_first(ex.accommodation_rows(tables["accommodation_bookings"]), "email"), "accomm_created_date"),
+        one("library_room", keep_first(ex.room_rows(tables["room_bookings"]), "email"), "room_booking_date"),
+        one("sports", ex.sports_first_by_email_frame(tables["sports_casual"], tables["sports_seasonal"]),
             "sports_created_date"),
         one("orders", orders, "lodged_date", as_text=True),
-        one("solicitors", ex.solicitors_first_by_email(spark, root), "solicitors_created_date"),
+        one("solicitors", keep_first(ex.solicitors_rows(tables["solicitor_users"]), "email"), "solicitors_created_date"),
     ]
     venue = spark.range(1).select(F.lit("venue").alias("source"), F.lit(UNKNOWN_DATE).alias("max_date"))
     return _stack(parts + [venue])
@@ -60,12 +61,12 @@ def _freshness(spark: SparkSession, root: str, strict: bool) -> DataFrame:
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Latest date per source; NULL when any date of that source is missing."""
-    return _freshness(spark, root, strict=True)
+    return source_freshness_frame(load_sources(spark, root))
 
 
 def source_freshness_na_rm(spark: SparkSession, root: str) -> DataFrame:
     """Latest date per source, skipping missing dates."""
-    return _freshness(spark, root, strict=False)
+    return source_freshness_frame(load_sources(spark, root), strict=False)
 
 
 # (table, column, reading rule) for every date column of the extracts. The

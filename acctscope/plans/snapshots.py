@@ -87,9 +87,7 @@ def login_regressions(spark: SparkSession, root: str) -> DataFrame:
     return login_regressions_frame(account_histories(spark, root))
 
 
-def active_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts, active and unknown-activity accounts in each export, at its own date."""
-    rows = snapshot_rows(_snapshots(spark, root))
+def active_by_snapshot_frame(rows: DataFrame) -> DataFrame:
     active = classify_active(
         parse_compact_date("created_text"), "last_login_date", F.col("snapshot_date"), 6
     )
@@ -100,6 +98,11 @@ def active_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def active_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts, active and unknown-activity accounts in each export, at its own date."""
+    return active_by_snapshot_frame(snapshot_rows(_snapshots(spark, root)))
+
+
 def snapshot_account_churn(spark: SparkSession, root: str) -> DataFrame:
     """Accounts added to and missing from each export compared with the one before.
 

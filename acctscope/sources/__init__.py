@@ -1,14 +1,14 @@
 """Readers for the account export, its snapshots and the service extracts."""
 
 from acctscope.sources.tables import ROW_ORDER, TABLES, read_table, with_row_order
-from acctscope.sources.files import read_extract, read_extract_dir, read_snapshot_files
+from acctscope.sources.files import read_delivered, read_extract, without_headers
 
 __all__ = [
     "ROW_ORDER",
     "TABLES",
+    "read_delivered",
     "read_extract",
-    "read_extract_dir",
-    "read_snapshot_files",
     "read_table",
     "with_row_order",
+    "without_headers",
 ]

@@ -18,7 +18,7 @@ ROW_ORDER = "_row_order"
 
 # Every table this library reads, column by column. All columns are text as
 # exported except the numeric ids and counts.
-_BIGINT = {"customer_number", "booking_id", "attendee_count", "order_id"}
+_BIGINT = {"customer_number", "booking_id", "attendee_count", "order_id", "signin_id"}
 TABLES = {
     "account_export": ["user_id", "email", "created_date", "last_login", "display_name"],
     "account_snapshots": ["source", "user_id", "email", "created_date", "last_login"],
@@ -35,6 +35,7 @@ TABLES = {
     "sports_seasonal": ["date_created", "primary_email_address", "season", "club_name"],
     "form_orders": ["source_file", "order_id", "class_code", "form_name", "email", "lodged_date"],
     "solicitor_users": ["firm_name", "user_name", "p_uid", "created_ts"],
+    "sign_in_log": ["signin_id", "user_id", "signed_in_at"],
 }
 
 
