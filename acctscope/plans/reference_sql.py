@@ -602,6 +602,71 @@ EXTRACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join([
     _duplicates("solicitor_users", None),
 ])
 
+SIGN_INS_CTE = f"""
+logged AS (
+  SELECT DISTINCT signin_id, user_id, {_compact('signed_in_at')} AS signed_in FROM sign_in_log
+  WHERE user_id IS NOT NULL AND {_compact('signed_in_at')} IS NOT NULL
+)"""
+
+MONTHLY_ACTIVE_SERIES_SQL = f"""
+WITH {BASE_CTE}, {SIGN_INS_CTE},
+accounts AS (SELECT DISTINCT user_id, created_date FROM base WHERE created_date IS NOT NULL),
+months AS (
+  SELECT last_day(CAST(m AS DATE)) AS month_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(created_date)), {AS_OF}, INTERVAL 1 MONTH)) AS m FROM accounts)
+  WHERE last_day(CAST(m AS DATE)) <= {AS_OF}
+),
+used AS (
+  SELECT DISTINCT user_id, created_date AS day FROM accounts UNION SELECT user_id, signed_in FROM logged
+),
+active AS (
+  SELECT month_end, count(DISTINCT user_id) AS active
+  FROM months JOIN used ON day <= month_end AND day >= CAST(month_end - INTERVAL 6 MONTH AS DATE)
+  JOIN accounts USING (user_id) WHERE created_date <= month_end GROUP BY month_end
+),
+totals AS (
+  SELECT month_end, count(*) AS accounts FROM months JOIN accounts ON created_date <= month_end GROUP BY month_end
+)
+SELECT month_end, accounts, coalesce(active, 0) AS active, coalesce(active, 0) / accounts AS percent_active
+FROM totals LEFT JOIN active USING (month_end)
+"""
+
+SIGN_IN_RETENTION_SQL = f"""
+WITH {BASE_CTE}, {SIGN_INS_CTE},
+accounts AS (SELECT DISTINCT user_id, created_month FROM base),
+cells AS (
+  SELECT created_month, CAST(m AS INTEGER) AS months_after, accounts
+  FROM (SELECT created_month, count(*) AS accounts FROM accounts GROUP BY ALL),
+       generate_series(0, 1200) AS g(m)
+  WHERE created_month + to_months(CAST(m AS INTEGER)) <= {AS_OF}
+)
+SELECT created_month, months_after, accounts, returned, returned / accounts AS percent_returned
+FROM (
+  SELECT c.*, (
+    SELECT count(DISTINCT user_id) FROM accounts a JOIN logged l USING (user_id)
+    WHERE a.created_month = c.created_month AND signed_in <= {AS_OF}
+      AND date_trunc('month', signed_in) = c.created_month + to_months(c.months_after)
+  ) AS returned FROM cells c
+)
+"""
+
+LAST_LOGIN_AUDIT_SQL = f"""
+WITH {SIGN_INS_CTE},
+dates AS (
+  SELECT DISTINCT user_id, email, {_compact('last_login')} AS export_login,
+         (SELECT max(signed_in) FROM logged l WHERE l.user_id = e.user_id) AS log_login
+  FROM account_export e
+)
+SELECT *, CASE WHEN export_login IS NULL THEN 'missing' WHEN log_login IS NULL THEN 'unlogged'
+               WHEN export_login < log_login THEN 'early' ELSE 'late' END AS kind
+FROM dates WHERE export_login IS DISTINCT FROM log_login
+"""
+
+ACCOUNT_LAST_LOGIN_SQL = f"""
+WITH {SIGN_INS_CTE}
+SELECT user_id, max(signed_in) AS last_login, count(DISTINCT signin_id) AS sign_ins FROM logged GROUP BY user_id
+"""
+
 REFERENCE_SQL = {
     "account_base": ACCOUNT_BASE_SQL,
     "account_export_rejects": ACCOUNT_EXPORT_REJECTS_SQL,
@@ -649,4 +714,8 @@ REFERENCE_SQL = {
     "unmatched_extract_emails": UNMATCHED_EXTRACT_EMAILS_SQL,
     "service_first_use_by_month": SERVICE_FIRST_USE_BY_MONTH_SQL,
     "extract_duplicate_rows": EXTRACT_DUPLICATE_ROWS_SQL,
+    "monthly_active_series": MONTHLY_ACTIVE_SERIES_SQL,
+    "sign_in_retention": SIGN_IN_RETENTION_SQL,
+    "last_login_audit": LAST_LOGIN_AUDIT_SQL,
+    "account_last_login_stream": ACCOUNT_LAST_LOGIN_SQL,
 }

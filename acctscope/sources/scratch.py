@@ -25,3 +25,8 @@ class ScratchTable:
     def delete(self) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps don't repeat its work."""
+    return ScratchTable(df, label).rows

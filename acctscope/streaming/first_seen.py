@@ -18,8 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from acctscope.operators.dedupe import keep_first
 from acctscope.plans.extracts import rates_rows
-from acctscope.sources.scratch import new_folder
-from acctscope.streaming.sources import read_table_stream
+from acctscope.streaming.sources import read_table_stream, stream_folder
 
 BATCH_COLUMN = "batch_id"
 
@@ -64,7 +63,7 @@ def read_first_seen(spark: SparkSession, sink: str) -> DataFrame:
 
 def rates_stream_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Stream the rates extract of ``root`` to completion and return the first row per email."""
-    base = new_folder(spark, "rates_first_seen")  # the table may have been replaced since the last run
+    base = stream_folder(spark, "rates_first_seen", root, "rates_extract")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
     rows = read_table_stream(spark, root, "rates_extract", files_per_batch=1, ordered=True)
     start_first_seen(rows, sink, checkpoint).awaitTermination()

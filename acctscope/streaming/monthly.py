@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from acctscope.plans.accounts import account_base_frame, monthly_creations_frame
-from acctscope.sources.scratch import new_folder
-from acctscope.streaming.sources import read_table_stream
+from acctscope.streaming.sources import read_table_stream, stream_folder
 
 
 def start_monthly_counts(lines: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -35,7 +34,7 @@ def start_monthly_counts(lines: DataFrame, sink: str, checkpoint: str, available
 
 def monthly_creations_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the account export of ``root`` to completion; return counts per month."""
-    base = new_folder(spark, "monthly_creations")  # the table may have been replaced since the last run
+    base = stream_folder(spark, "monthly_creations", root, "account_export")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
     lines = read_table_stream(spark, root, "account_export", files_per_batch=1)
     start_monthly_counts(lines, sink, checkpoint).awaitTermination()

@@ -10,8 +10,9 @@ import os
 
 import pytest
 
-from acctscope.plans import accounts, adoption, extracts, jobs, quality, snapshots, usage
+from acctscope.plans import accounts, adoption, extracts, jobs, quality, sign_ins, snapshots, usage
 from acctscope.plans.reference_sql import REFERENCE_SQL
+from acctscope.streaming import last_logins
 
 from tests.compare import assert_same, duckdb_over, rows_of_duckdb, rows_of_spark
 
@@ -72,6 +73,10 @@ REPORTS = {
     "unmatched_extract_emails": quality.unmatched_extract_emails,
     "service_first_use_by_month": adoption.service_first_use_by_month,
     "extract_duplicate_rows": quality.extract_duplicate_rows,
+    "monthly_active_series": sign_ins.monthly_active_series,
+    "sign_in_retention": sign_ins.sign_in_retention,
+    "last_login_audit": sign_ins.last_login_audit,
+    "account_last_login_stream": last_logins.account_last_login_stream,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
