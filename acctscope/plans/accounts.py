@@ -141,7 +141,7 @@ def accounts_by_year_active_6_12(spark: SparkSession, root: str, as_of=DEFAULT_A
     return accounts_by_year_frame(_activity(spark, root, as_of))
 
 
-def _one_window(report: DataFrame, months: int) -> DataFrame:
+def one_window(report: DataFrame, months: int) -> DataFrame:
     suffix = str(months)
     return report.select(
         "created_year",
@@ -153,12 +153,12 @@ def _one_window(report: DataFrame, months: int) -> DataFrame:
 
 def accounts_by_year_active_6m(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Accounts per creation year, active in the last 6 months, share, with a total row."""
-    return _one_window(accounts_by_year_active_6_12(spark, root, as_of), 6)
+    return one_window(accounts_by_year_active_6_12(spark, root, as_of), 6)
 
 
 def accounts_by_year_active_12m(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Accounts per creation year, active in the last 12 months, share, with a total row."""
-    return _one_window(accounts_by_year_active_6_12(spark, root, as_of), 12)
+    return one_window(accounts_by_year_active_6_12(spark, root, as_of), 12)
 
 
 def percent_labels_frame(yearly: DataFrame) -> DataFrame:
