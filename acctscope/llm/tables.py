@@ -12,13 +12,24 @@ def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Bytes that Spark hands to a Python step at a time. The default of 64 MB, held by both sides
+# of several tasks at once, would take more memory than the steps themselves.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Later steps then read files instead of repeating the work, also after an
     executor is lost.
     """
-    return ScratchTable(df, label).rows
+    conf = df.sparkSession.conf
+    usual = conf.get(BATCH_BYTES)
+    conf.set(BATCH_BYTES, "8m")
+    try:
+        return ScratchTable(df, label).rows
+    finally:
+        conf.set(BATCH_BYTES, usual)
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:

@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
             row = 0
             for ids, sizes in encoder(tokenizer_file).encode(batch["text"]):
                 frames = [
-                    packer.compress(np.append(a, np.uint32(END_ID)).tobytes())
+                    packer.compress(np.append(a, END_ID).astype("<u4").tobytes())
                     for a in np.split(ids, np.cumsum(sizes)[:-1])
                 ]
                 yield pa.RecordBatch.from_pydict({
@@ -124,8 +124,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     ordered.mapInArrow(packed, BLOCKS).write.parquet(f"{path}/blocks")
 
 
-def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of all documents, or of one; start counts the ids before it."""
+def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None, checksums: bool = False) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) of all documents, or of one; start counts the ids before it.
+
+    With ``checksums``, ``ids`` is replaced by ``ids_crc32``: the checksum of the
+    ids as little-endian 32-bit integers, taken where they are unpacked.
+    """
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
     dictionary = spark.read.parquet(f"{path}/dictionary").first()["bytes"]
     total = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b)
@@ -142,6 +146,13 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
     if doc_id is not None:
         blocks = blocks.where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
 
+    last = "ids_crc32" if checksums else "ids"
+
+    def result(texts: Iterator[bytes]) -> pa.Array:
+        if checksums:  # the files hold the ids as little-endian 32-bit integers
+            return pa.array([zlib.crc32(text) for text in texts], pa.int64())
+        return pa.array([np.frombuffer(t, "<u4") for t in texts], pa.list_(pa.uint32())).cast(pa.list_(pa.int64()))
+
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opener = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
@@ -152,30 +163,13 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
                 frames = batch["frames"][row].as_buffer()
                 wanted = range(len(ids)) if doc_id is None else np.flatnonzero(ids.to_numpy(zero_copy_only=False) == doc_id)
                 for some in np.array_split(np.asarray(wanted, int), len(wanted) // 1000 + 1):
-                    texts = [opener.decompress(frames[ends[i - 1] if i else 0:ends[i]]) for i in some]
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": ids.take(pa.array(some)), "start": starts[some], "n_tokens": counts[some],
-                        "ids": pa.array([np.frombuffer(t, np.uint32) for t in texts], pa.list_(pa.uint32())).cast(
-                            pa.list_(pa.int64())
-                        ),
-                    })
+                    texts = (opener.decompress(frames[ends[i - 1] if i else 0:ends[i]]) for i in some)
+                    places = {"doc_id": ids.take(pa.array(some)), "start": starts[some], "n_tokens": counts[some]}
+                    yield pa.RecordBatch.from_pydict(places | {last: result(texts)})
 
     return blocks.join(starts, ["part", "block"]).select(
         "block_start", "doc_ids", "n_tokens", "frame_ends", "frames"
-    ).mapInArrow(unpacked, "doc_id long, start long, n_tokens long, ids array<long>")
-
-
-def with_checksums(tokens: DataFrame) -> DataFrame:
-    """``ids`` replaced by the checksum of its values as little-endian 32-bit integers."""
-
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_pydict(
-                {c: batch[c] for c in ("doc_id", "start", "n_tokens")} | {"ids_crc32": pa.array(sums, pa.int64())}
-            )
-
-    return tokens.mapInArrow(checked, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    ).mapInArrow(unpacked, f"doc_id long, start long, n_tokens long, {last} {'long' if checksums else 'array<long>'}")
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -183,4 +177,4 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_file: str | None =
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = new_folder(spark, "token-files")
     write_token_files(read_text_table(spark, root, "documents"), path, tokenizer_file)
-    return with_checksums(read_token_files(spark, path))
+    return read_token_files(spark, path, checksums=True)
