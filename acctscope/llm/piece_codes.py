@@ -37,6 +37,7 @@ SAME = np.arange(256, dtype=np.uint8)
 WIDE = 1 << 32  # more than the characters of any word
 NO_MERGE = -1e300
 DECODED_IDS = 1 << 20  # ids decoded at a time
+WORDS_PER_TASK = 20_000
 
 
 class Vocabulary:
@@ -188,7 +189,10 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row"), text.alias("text"), F.lit(True).alias("counted")
     )
     blocks = word_blocks(rows, vocabulary.word_spans, SAME, "piece-blocks")
-    codes = stored(encode_words(block_words(blocks).select("word").distinct(), vocabulary), "piece-codes")
+    words = stored(block_words(blocks).select("word").distinct(), "piece-words")
+    # A word's lattice takes some kilobytes, so tasks are cut by the number of words and not by their bytes.
+    tasks = words.count() // WORDS_PER_TASK + 1
+    codes = stored(encode_words(words.repartition(tasks, "word"), vocabulary), "piece-codes")
     answers = (
         block_words(blocks).select("block", "place", "word").join(codes, "word")
         .groupBy("block").agg(F.collect_list(F.struct("place", "ids")).alias("answers"))
