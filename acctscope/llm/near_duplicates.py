@@ -113,8 +113,9 @@ def near_duplicate_groups(docs: DataFrame, width: int) -> DataFrame:
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
         F.min_by(F.struct("row_key", "n_shingles", "bands", "signature"), "row_key").alias("first")
     ).select("node", "first.*")
-    places = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = places.groupBy("bucket").agg(F.count(F.lit(1)).alias("number")).where("number > 1")
+    places = stored(nodes.select("node", F.explode("bands").alias("bucket")), "bands")
+    # Aggregates are stored before they are joined, so that the join can split a frequent bucket.
+    shared = stored(places.groupBy("bucket").agg(F.count(F.lit(1)).alias("number")).where("number > 1"), "shared-buckets")
     places = stored(places.join(shared, "bucket"), "buckets")
     near = places.select("node").distinct()
     signed = nodes.select("node", "n_shingles", "signature", "row_key").join(near, "node", "left_semi")
@@ -159,8 +160,9 @@ def pairs_with_centers(places: DataFrame) -> DataFrame:
     a text and its edited copies, the one that is nearest to most of them.
     """
     central = places.groupBy("node").agg(F.sum("number").alias("company"))
-    centers = places.join(central, "node").groupBy("bucket").agg(
-        F.max_by("node", F.struct("company", "node")).alias("a")
+    centers = stored(
+        places.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("company", "node")).alias("a")),
+        "bucket-centers",
     )
     return places.join(centers, "bucket").where("node <> a").select("a", F.col("node").alias("b")).distinct()
 
@@ -177,9 +179,9 @@ def links_between_groups(places: DataFrame, groups: DataFrame, sets: DataFrame)
         "bucket", "node", F.coalesce("component", "node").alias("component")
     )
     counts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("number"))
-    mixed = counts.groupBy("bucket").agg(
+    mixed = stored(counts.groupBy("bucket").agg(
         F.max_by("component", F.struct("number", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
-    ).where("groups > 1")
+    ).where("groups > 1"), "mixed-buckets")
     pool = stored(
         placed.join(mixed, "bucket").where("component <> main").select("main", "node", "component").distinct(), "pools"
     )
@@ -188,7 +190,7 @@ def links_between_groups(places: DataFrame, groups: DataFrame, sets: DataFrame)
     )
     sized = sets.withColumn("size", F.octet_length("shingles"))
     everyone = stored(members.unionByName(pool).join(sized, "node"), "pool-sets")
-    blocks = everyone.groupBy("main").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("blocks"))
+    blocks = stored(everyone.groupBy("main").agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("blocks")), "pool-blocks")
     packed = everyone.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
 
     def pack(rows: DataFrame, name: str) -> DataFrame:

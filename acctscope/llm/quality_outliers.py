@@ -115,7 +115,8 @@ def core_estimates(rows: DataFrame) -> DataFrame:
     )
     for _ in range(STEPS):
         far = rows.join(found, "key").select("key", "n", *NAMES, distance().alias("distance"))
-        core = far.groupBy("key").agg(F.percentile_approx("distance", CORE_SHARE).alias("core"))
+        # Stored, so that the join can split a key that holds a large part of all rows.
+        core = stored(far.groupBy("key").agg(F.percentile_approx("distance", CORE_SHARE).alias("core")), "quality-core")
         sums = far.join(core, "key").where("distance <= core").groupBy("key").agg(
             F.count(F.lit(1)).alias("n"),
             F.array(*(F.sum(a) for a in NAMES)).alias("sums"),

@@ -123,7 +123,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16) -> DataFrame:
         ),
         "shard-rows",
     )
-    first = rows.groupBy("same_text").agg(F.min("doc_id").alias("first_id"))
+    # Stored, so that the join can split a text that very many documents have.
+    first = stored(rows.groupBy("same_text").agg(F.min("doc_id").alias("first_id")), "shard-texts")
     placed = stored(
         with_running_totals(
             rows.join(first, "same_text"),
