@@ -69,3 +69,28 @@ def test_long_chain_is_one_cluster(spark):
     edges = spark.createDataFrame(pairs, "node string, key int")
     found = connected_components(edges.select("node"), edges)
     assert [tuple(r) for r in found.select("component", "size").distinct().collect()] == [("0000", 501)]
+
+
+def test_a_frequent_key_is_split(spark):
+    """A third of all nodes share one key; without broadcasts, the joins deal its rows to several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    usual = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        nodes = spark.range(60_000).selectExpr("id AS node")
+        edges = nodes.repartition(16).selectExpr("node", "if(node % 3 = 0, 0, node) AS key")
+        found = connected_components(nodes, edges)
+        assert found.where("component = 0").count() == 20_000 and found.count() == 60_000
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
