@@ -10,7 +10,8 @@ seeds are ordinary phrases; where too few of the words around them are words of
 the item to reach that score, the alignment is left out.
 
 Words are runs of letters, digits and non-ASCII characters, A-Z in lower case,
-so punctuation doesn't matter. Items with fewer than ``LEAST_WORDS`` words say
+so punctuation doesn't matter. Items with fewer than ``EDITED_WORDS`` words only
+count if they stand in a document word for word. Items of one or two words say
 too little to be told from ordinary text and are never reported. Test items are
 taken in blocks of ``BLOCK_ITEMS``, each held against all documents, so memory
 is bounded for any number of items.
@@ -35,7 +36,7 @@ from acctscope.llm.tables import read_text_table, row_key
 from acctscope.llm.word_hashes import LOWER, SpanHasher, mix, text_of, text_slices, word_spans
 
 SEED_WORDS = 3
-LEAST_WORDS = 8
+EDITED_WORDS = 8
 PENALTY = 0.5
 LEAST_SHARE = 0.5
 BLOCK_ITEMS = 20_000
@@ -73,7 +74,7 @@ class Items:
         for row, data, offsets in text_slices(column):
             words, texts = plain_words(data, offsets)
             for i, own in enumerate(np.split(words, np.searchsorted(texts, np.arange(1, len(offsets) - 1)))):
-                if len(own) >= LEAST_WORDS:
+                if len(own) >= SEED_WORDS:
                     self.ids.append(items["item_id"].iloc[row + i])
                     self.words.append(own)
         runs = [word_runs(w) for w in self.words]
@@ -174,7 +175,7 @@ def leaks_at(items: Items, words: np.ndarray, texts: np.ndarray, at: np.ndarray,
         places = np.clip(places, 0, len(words) - 1)
         windows = np.where(inside & (texts[places] == text[:, None]), words[places], np.uint64(0))
         score, last = best_alignment(own, windows)
-        good = np.flatnonzero(score >= LEAST_SHARE * len(own))
+        good = np.flatnonzero(score >= (LEAST_SHARE if len(own) >= EDITED_WORDS else 1) * len(own))
         if len(good):
             back = best_alignment(own[::-1], windows[good, ::-1])[1]
             first_word = np.searchsorted(texts, text[good])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 # Elements whose content is never text of the page.
@@ -118,6 +119,7 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     stack = [Place("", 0, 0, False, False, False)]
     places, holders = stack[:], []
+    is_open: Counter[str] = Counter()  # so that end tags without a start tag cost no search
     parts: list[str] = []
     linked = links = number = 0
 
@@ -134,6 +136,10 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def close_from(i: int) -> None:
+        is_open.subtract(place.tag for place in stack[i:])
+        del stack[i:]
+
     at = 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -149,9 +155,9 @@ def page_blocks(page: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if token[2]:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if is_open[tag] else ():
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    close_from(i)
                     break
                 if tag in INLINE and stack[i].tag not in INLINE:
                     break
@@ -159,13 +165,14 @@ def page_blocks(page: str) -> list[Block]:
             if tag in ENDS_PARAGRAPH:
                 for i in range(len(stack) - 1, 0, -1):
                     if stack[i].tag == "p":
-                        del stack[i:]
+                        close_from(i)
                     elif stack[i].tag in INLINE:
                         continue
                     break
             number += 1
             stack.append(opened(tag, token[4], stack[-1], number))
             places.append(stack[-1])
+            is_open[tag] += 1
         if tag == "a":
             links = not token[2]
     parts.append(page[at:])

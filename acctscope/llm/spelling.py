@@ -12,8 +12,8 @@ import numpy as np
 
 from acctscope.llm.word_hashes import SpanHasher
 
-LONGEST = 12  # bytes of the longest piece used
-SLICE_BYTES = 1 << 18
+USUAL = 12  # bytes up to which pieces are looked up everywhere; longer ones only where they begin
+SLICE_BYTES = 1 << 17
 SPACE_MARK = "▁"
 
 
@@ -25,7 +25,7 @@ def vocabulary_pieces(model_file: str) -> tuple[list[bytes], np.ndarray]:
     weights = {bytes([b]): 1e-6 for b in range(256)}
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i).strip(SPACE_MARK).encode()
-        if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or not 0 < len(piece) <= LONGEST:
+        if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or not piece:
             continue
         score = min(0.0, model.get_score(i))
         weights[piece] = weights.get(piece, 0.0) + 1 / (10 - score)  # scores count down by rank
@@ -38,7 +38,12 @@ class Speller:
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
         data = np.frombuffer(b"".join(pieces), np.uint8)
         ends = np.cumsum([len(p) for p in pieces])
-        hashes = SpanHasher(data).spans(np.concatenate([[0], ends[:-1]]), ends)
+        starts = np.concatenate([[0], ends[:-1]])
+        hasher = SpanHasher(data)
+        hashes = hasher.spans(starts, ends)
+        long = ends - starts > USUAL
+        self.long_sizes = np.unique((ends - starts)[long]).tolist()
+        self.long_begins = np.unique(hasher.spans(starts[long], starts[long] + USUAL))
         self.order = np.argsort(hashes)
         self.hashes = np.append(hashes[self.order], np.uint64(2**64 - 1))
         self.first_at = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
@@ -62,13 +67,22 @@ class Speller:
         return found
 
     def edges(self, data: np.ndarray, ends_at: np.ndarray) -> np.ndarray:
-        """(LONGEST, bytes): the piece of each length that starts at each byte, or -1."""
+        """The piece of each length that starts at each byte, or -1; one row for each length that occurs."""
         hasher = SpanHasher(data)
-        found = np.full((LONGEST, len(data)), -1, np.int32)
         starts = np.arange(len(data))
-        for length in range(1, LONGEST + 1):
+        longer = starts[starts + USUAL < ends_at]
+        longer = longer[np.isin(hasher.spans(longer, longer + USUAL), self.long_begins)]
+        long = []
+        for length in self.long_sizes:
+            longer = longer[longer + length <= ends_at[longer]]
+            pieces = self.find(hasher.spans(longer, longer + length))
+            long += [(length, longer[pieces >= 0], pieces[pieces >= 0])] if (pieces >= 0).any() else []
+        found = np.full((long[-1][0] if long else USUAL, len(data)), -1, np.int32)
+        for length in range(1, USUAL + 1):
             here = starts[starts + length <= ends_at]
             found[length - 1, here] = self.find(hasher.spans(here, here + length))
+        for length, here, pieces in long:
+            found[length - 1, here] = pieces
         return found
 
     def run(self, data: np.ndarray, offsets: np.ndarray, learn: tuple[np.ndarray, np.ndarray] | None = None):
@@ -98,7 +112,7 @@ class Speller:
         longest = int(lengths[0]) if len(lengths) else 0
         active = np.searchsorted(-lengths, -np.arange(longest + 1), "right")
         for p in range(1, longest + 1):
-            now, back = active[p], np.arange(1, min(p, LONGEST) + 1)[:, None]
+            now, back = active[p], np.arange(1, min(p, len(edges)) + 1)[:, None]
             ways = alpha[slot[:now] + p - back] + weights[back - 1, starts[:now] + p - back]
             top = ways.max(0)
             alpha[slot[:now] + p] = top + np.log(np.exp(ways - top).sum(0))
@@ -115,7 +129,7 @@ class Speller:
         whole = alpha[slot + lengths]
         for p in range(longest - 1, -1, -1):
             now = active[p + 1]
-            ahead = np.arange(1, LONGEST + 1)[:, None]
+            ahead = np.arange(1, len(edges) + 1)[:, None]
             inside = p + ahead <= lengths[:now]
             at = starts[:now] + p
             ways = np.where(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 from acctscope.llm.benchmark_leaks import find_leaks
@@ -62,6 +63,21 @@ PAGE = (
 )
 
 
+def test_short_items_are_found_word_for_word_only(spark):
+    rows = [(1, "He asked: who wrote the red book? Nobody knew."), (2, "who wrote the green book"), (3, "the red book who wrote")]
+    items = spark.createDataFrame([(1, "Who wrote the red book?"), (2, "red book")], "item_id long, text string")
+    docs = documents(spark, rows)
+    found = find_leaks(docs, items).join(docs.select("doc_id", row_key().alias("row_key")), "row_key").collect()
+    assert [(r.doc_id, r.item_id, r.first_word, r.last_word) for r in found] == [(1, 1, 2, 6)]
+
+
+def test_many_end_tags_without_start_tags_are_fast():
+    page = "<div>" * 2000 + "<p>The text stays.</p>" + "</section></b>" * 50_000
+    began = time.perf_counter()
+    assert [b.text for b in page_blocks(page)] == ["The text stays."]
+    assert time.perf_counter() - began < 5  # a search for each tag would take minutes
+
+
 def test_page_text(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, "u", None), (3, "u", "")], "page_id long, url string, html string")
     found = {r.page_id: (r.text, r.n_chars) for r in with_main_text(pages).collect()}
