@@ -38,6 +38,7 @@ WIDE = 1 << 32  # more than the characters of any word
 NO_MERGE = -1e300
 DECODED_IDS = 1 << 20  # ids decoded at a time
 WORDS_PER_TASK = 20_000
+BLOCK_BYTES = 8 << 20  # text encoded at a time
 
 
 class Vocabulary:
@@ -188,7 +189,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("row"), text.alias("text"), F.lit(True).alias("counted")
     )
-    blocks = word_blocks(rows, vocabulary.word_spans, SAME, "piece-blocks")
+    blocks = word_blocks(rows, vocabulary.word_spans, SAME, "piece-blocks", BLOCK_BYTES)
     words = stored(block_words(blocks).select("word").distinct(), "piece-words")
     # A word's lattice takes some kilobytes, so tasks are cut by the number of words and not by their bytes.
     tasks = words.count() // WORDS_PER_TASK + 1
@@ -220,12 +221,17 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
                         ids = pa.ListArray.from_arrays(pa.array(upto[bounds], pa.int32()), found.flatten())
                         yield pa.RecordBatch.from_pydict({"row": doc_ids[some], "ids": ids})
 
-    found = blocks.select("block", "rows", "sizes", "places").join(answers, "block", "left")
+    # Grouped, so that Python gets one block at a time and not as many as fit into a batch.
+    found = blocks.select("block", "rows", "sizes", "places").join(answers, "block", "left").groupBy("block")
     if decode:
         pieces = pa.array(vocabulary.bytes, pa.binary())
-        rows = found.mapInArrow(lambda b: with_texts(joined(b), pieces), "row long, ids array<int>, text string")
+
+        def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return with_texts(joined(batches), pieces)
+
+        rows = found.applyInArrow(decoded, "row long, ids array<int>, text string")
     else:
-        rows = found.mapInArrow(joined, "row long, ids array<int>")
+        rows = found.applyInArrow(joined, "row long, ids array<int>")
     return rows.select(F.when(F.col("row") != NO_ID, F.col("row")).alias("doc_id"), *rows.columns[1:])
 
 

@@ -95,7 +95,7 @@ class BlockWriter:
         return pa.RecordBatch.from_pydict(columns)
 
 
-def word_blocks(docs: DataFrame, spans: Spans, table: np.ndarray, label: str) -> DataFrame:
+def word_blocks(docs: DataFrame, spans: Spans, table: np.ndarray, label: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Stored blocks of ``docs``, which has the columns row (long), text and counted (boolean).
 
     ``spans`` finds the words in bytes to which ``table`` has been applied.
@@ -105,11 +105,11 @@ def word_blocks(docs: DataFrame, spans: Spans, table: np.ndarray, label: str) ->
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = BlockWriter(spans, table)
         for batch in batches:
-            step = max(1, int(len(batch) * BLOCK_BYTES / 4 / max(1, batch.nbytes)))
+            step = max(1, int(len(batch) * block_bytes / 4 / max(1, batch.nbytes)))
             for at in range(0, len(batch), step):
                 part = batch.slice(at, step)
                 writer.add(part["row"], part["text"], np.asarray(part["counted"].cast(pa.uint8())).astype(bool))
-                if writer.bytes >= BLOCK_BYTES:
+                if writer.bytes >= block_bytes:
                     yield writer.block()
         if writer.rows:
             yield writer.block()
