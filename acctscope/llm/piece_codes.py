@@ -36,7 +36,7 @@ NO_ID = -(1 << 63)
 SAME = np.arange(256, dtype=np.uint8)
 WIDE = 1 << 32  # more than the characters of any word
 NO_MERGE = -1e300
-DECODED_IDS = 1 << 20  # ids decoded at a time
+DECODED_IDS = 1 << 18  # ids decoded at a time
 WORDS_PER_TASK = 20_000
 BLOCK_BYTES = 8 << 20  # text encoded at a time
 
@@ -212,7 +212,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
                 else:
                     codes = pa.array([], pa.list_(pa.int32()))
                 ends = np.cumsum(sizes)
-                for some in np.array_split(np.arange(len(sizes)), len(places) // 500_000 + 1):
+                for some in np.array_split(np.arange(len(sizes)), len(places) // 100_000 + 1):
                     if len(some):
                         a, b = ends[some[0]] - sizes[some[0]], ends[some[-1]]
                         found = codes.take(pa.array(places[a:b]))
