@@ -9,7 +9,9 @@ next one starts, so a lost executor repeats part of one stage only:
 4. documents that hold items of the benchmark are dropped;
 5. the rest is encoded as pieces.
 
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. Documents with null
+or empty text have too few words and go in the first stage. Other nulls stay as
+they are. An empty table gives an empty result.
 """
 
 from __future__ import annotations
