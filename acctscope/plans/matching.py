@@ -14,6 +14,8 @@ from acctscope.plans.quality import EMAIL_COLUMNS
 from acctscope.sources.scratch import stored
 from acctscope.sources.tables import read_table
 
+EMAILS_PER_TASK = 10_000
+
 
 def mistyped_email_frame(emails: DataFrame) -> DataFrame:
     """Emails one typing slip away from an account's email.
@@ -27,6 +29,8 @@ def mistyped_email_frame(emails: DataFrame) -> DataFrame:
         normal.where(F.col("email") != MISSING_TEXT.lower()).groupBy("email").agg(F.max("has_account").alias("has_account")),
         "emails",
     )
+    # Each email becomes some fifty rows, so tasks are cut by the number of emails and not by their bytes.
+    known = known.repartition(known.count() // EMAILS_PER_TASK + 1, "email")
     accounts = known.where("has_account").select(F.col("email").alias("account_email"))
     return one_slip_pairs(known, accounts, "email", "account_email").select("email", "account_email", "has_account")
 
