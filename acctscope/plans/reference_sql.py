@@ -667,6 +667,175 @@ WITH {SIGN_INS_CTE}
 SELECT user_id, max(signed_in) AS last_login, count(DISTINCT signin_id) AS sign_ins FROM logged GROUP BY user_id
 """
 
+SERVICE_USES_CTE = f"""
+read AS (
+  SELECT 'rates' AS service, email, {_dmy('datetime', 10)} AS used_on
+  FROM (SELECT DISTINCT * FROM rates_extract) WHERE {_table_text('permission')} IS NOT NULL
+  UNION ALL SELECT 'dogs', owner_email, {_dmy('created_date', 10)}
+  FROM (SELECT DISTINCT * FROM dog_registrations) WHERE update_type = 'New'
+  UNION ALL SELECT 'venue', profile_email, {_dmy('event_date')}
+  FROM (SELECT DISTINCT * FROM venue_hire) WHERE booking_status = 'Confirmed'
+  UNION ALL SELECT 'accommodation', customer_email, {_dmy('booking_creation_date', 10)}
+  FROM (SELECT DISTINCT * FROM accommodation_bookings) WHERE {_table_text('booking_status')} IS NOT NULL
+  UNION ALL SELECT 'library_room', profile_email, {_dmy('booking_start_date')}
+  FROM (SELECT DISTINCT * FROM room_bookings) WHERE {_table_text('booking_status')} IS NOT NULL
+  UNION ALL SELECT 'sports', registration_email, {_dmy('date_created')} FROM (SELECT DISTINCT * FROM sports_casual)
+  UNION ALL SELECT 'sports', primary_email_address, {_dmy('date_created')} FROM (SELECT DISTINCT * FROM sports_seasonal)
+  UNION ALL SELECT 'solicitors', p_uid, CAST(try_strptime(substr(created_ts, 1, 10), '%Y-%m-%d') AS DATE)
+  FROM (SELECT DISTINCT * FROM solicitor_users)
+  UNION ALL
+  SELECT CASE regexp_replace(class_code, 'BC-Streamline', 'BC')
+           WHEN 'BC' THEN 'bc' WHEN 'RC' THEN 'rc' WHEN 'Licence' THEN 'licence' WHEN 'BWOF Renewal' THEN 'bwof' END,
+         email, CAST(coalesce(try_strptime(lodged_date, '%Y-%m-%d'), try_strptime(lodged_date, '%d/%m/%Y')) AS DATE)
+  FROM (SELECT DISTINCT * FROM form_orders)
+),
+uses AS (
+  SELECT *, list_position(['rates', 'dogs', 'venue', 'accommodation', 'library_room', 'sports', 'bc', 'rc', 'licence', 'bwof',
+                           'solicitors'], service) AS place
+  FROM read WHERE service IS NOT NULL AND used_on IS NOT NULL AND email NOT IN ('', 'NA')
+)"""
+
+SERVICE_USES_SQL = f"WITH {SERVICE_USES_CTE} SELECT service, email, used_on FROM uses"
+
+SERVICE_NEXT_STEPS_SQL = f"""
+WITH {SERVICE_USES_CTE},
+first AS (SELECT email, service, place, min(used_on) AS since FROM uses GROUP BY ALL),
+steps AS (
+  SELECT a.service, a.since, arg_min(b.service, (b.since, b.place)) AS following, min(b.since) AS next_since
+  FROM first a LEFT JOIN first b ON a.email = b.email AND (b.since, b.place) > (a.since, a.place)
+  GROUP BY a.email, a.service, a.since
+)
+SELECT service, coalesce(following, 'none') AS next_service, count(*) AS emails,
+       count(*) / (SELECT count(*) FROM first f WHERE f.service = steps.service) AS percent_emails,
+       CAST(median(next_since - since) AS DOUBLE) AS median_days
+FROM steps GROUP BY service, following
+"""
+
+SERVICE_USE_CONCENTRATION_SQL = f"""
+WITH {SERVICE_USES_CTE},
+users AS (SELECT service, email, count(*) AS times FROM uses GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY service ORDER BY times DESC) AS place,
+         count(*) OVER (PARTITION BY service) AS number, sum(times) OVER (PARTITION BY service) AS total
+  FROM users
+)
+SELECT service, CAST(top AS INTEGER) AS top_percent, count(*) AS users, CAST(sum(times) AS BIGINT) AS uses,
+       sum(times) / any_value(total) AS percent_uses
+FROM ranked, (VALUES (1), (10), (50)) AS shares(top)
+WHERE (place - 1) * 100 < number * top
+GROUP BY service, top
+"""
+
+ACCOUNTS_CREATED_FOR_SERVICE_SQL = f"""
+WITH {BASE_CTE}, {SERVICE_USES_CTE},
+accounts AS (SELECT DISTINCT user_id, email, created_date, created_month, last_login_date FROM base WHERE created_date IS NOT NULL),
+days AS (SELECT email, used_on, arg_min(service, place) AS service FROM uses GROUP BY ALL),
+firsts AS (
+  SELECT a.*, d.used_on, d.service FROM accounts a ASOF LEFT JOIN days d ON a.email = d.email AND a.created_date <= d.used_on
+)
+SELECT created_month, coalesce(service, 'none') AS created_for, count(*) AS accounts,
+       count(*) FILTER (last_login_date IS NULL OR last_login_date <= coalesce(used_on, created_date)) AS unused_since
+FROM firsts GROUP BY ALL
+"""
+
+RETURN_BY_MONTHS_AWAY_SQL = f"""
+WITH {BASE_CTE}, {SIGN_INS_CTE},
+days AS (
+  SELECT DISTINCT user_id, signed_in FROM logged WHERE signed_in <= {AS_OF} AND user_id IN (SELECT user_id FROM base)
+),
+absences AS (SELECT signed_in, lead(signed_in) OVER (PARTITION BY user_id ORDER BY signed_in) AS back FROM days),
+rates AS (
+  SELECT CAST(n AS INTEGER) AS months_away, count(*) AS away,
+         count(*) FILTER (back <= signed_in + to_months(CAST(n + 1 AS INTEGER))) AS returned
+  FROM absences, range(0, 200) AS months(n)
+  WHERE signed_in + to_months(CAST(n + 1 AS INTEGER)) <= {AS_OF}
+    AND (back IS NULL OR back > signed_in + to_months(CAST(n AS INTEGER)))
+  GROUP BY n
+)
+SELECT *, returned / away AS percent_returned, product(1 - returned / away) OVER (ORDER BY months_away) AS percent_still_away
+FROM rates
+"""
+
+DORMANT_RETURN_ALERTS_SQL = f"""
+WITH {SIGN_INS_CTE},
+days AS (SELECT DISTINCT user_id, signed_in FROM logged),
+pairs AS (
+  SELECT user_id, lag(signed_in) OVER (PARTITION BY user_id ORDER BY signed_in) AS previous_on, signed_in AS returned_on FROM days
+)
+SELECT *, CAST(returned_on - previous_on AS INTEGER) AS days_away FROM pairs
+WHERE returned_on > previous_on + INTERVAL 12 MONTH
+"""
+
+ACCOUNT_HISTORY_SQL = f"""
+WITH stacked AS (
+  SELECT CAST(regexp_extract(source, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS export_date,
+         user_id, email, created_date, last_login FROM account_snapshots
+  UNION ALL SELECT {AS_OF}, user_id, email, created_date, last_login FROM account_export
+),
+dates AS (
+  SELECT export_date, row_number() OVER (ORDER BY export_date) AS place, lead(export_date) OVER (ORDER BY export_date) AS following
+  FROM (SELECT DISTINCT export_date FROM stacked)
+),
+held AS (
+  SELECT DISTINCT place, export_date, following, user_id, nullif(email, '') AS email, nullif(created_date, '') AS created_text,
+         nullif(last_login, '') AS last_login_text
+  FROM stacked JOIN dates USING (export_date)
+),
+series AS (
+  SELECT *, place - row_number() OVER (PARTITION BY user_id, email, created_text, last_login_text ORDER BY place) AS run FROM held
+)
+SELECT user_id, email, created_text, last_login_text, min(export_date) AS valid_from, arg_max(coalesce(following, 'infinity'::DATE), place) AS until,
+       CASE WHEN isfinite(until) THEN until END AS valid_to
+FROM series GROUP BY user_id, email, created_text, last_login_text, run
+"""
+
+SERVICE_EMAIL_TABLES = {
+    "aux_accounts": "profile_email", "rates_extract": "email", "dog_registrations": "owner_email",
+    "accommodation_bookings": "customer_email", "room_bookings": "profile_email", "venue_hire": "profile_email",
+    "sports_casual": "registration_email", "sports_seasonal": "primary_email_address", "form_orders": "email",
+    "solicitor_users": "p_uid",
+}
+
+
+def _known_email(expr: str) -> str:
+    return f"nullif(nullif(lower(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')), ''), 'na')"
+
+
+FORMER_EMAIL_MATCHES_SQL = f"""
+WITH services AS (
+  SELECT {_known_email('email')} AS norm, count(*) AS service_rows
+  FROM ({' UNION ALL '.join(f'SELECT {column} AS email FROM {table}' for table, column in SERVICE_EMAIL_TABLES.items())})
+  GROUP BY norm
+),
+former AS (
+  SELECT {_known_email('email')} AS norm, user_id,
+         max(CAST(regexp_extract(source, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE)) AS last_seen
+  FROM account_snapshots GROUP BY ALL
+)
+SELECT norm AS email, user_id, (SELECT any_value(e.email) FROM account_export e WHERE e.user_id = former.user_id) AS current_email,
+       last_seen, service_rows
+FROM former JOIN services USING (norm)
+WHERE norm NOT IN (SELECT {_known_email('email')} FROM account_export WHERE {_known_email('email')} IS NOT NULL)
+"""
+
+_PURGED = "user_id IN (SELECT user_id FROM leaving)"
+DORMANT_ACCOUNT_PURGE_SQL = f"""
+WITH leaving AS (SELECT user_id FROM ({DORMANT_ACCOUNTS_SQL})),
+holders AS (
+  SELECT {_known_email('email')} AS norm, {_PURGED} AS leaves FROM account_export
+  UNION ALL SELECT {_known_email('email')}, {_PURGED} FROM account_snapshots
+),
+gone AS (SELECT norm FROM holders WHERE norm IS NOT NULL GROUP BY norm HAVING bool_and(leaves)),
+judged AS (
+  {' UNION ALL '.join(f"SELECT '{table}' AS table_name, coalesce({_PURGED}, false) AS removed FROM {table}"
+                      for table in ('account_export', 'account_snapshots', 'sign_in_log'))}
+  UNION ALL
+  {' UNION ALL '.join(f"SELECT '{table}', coalesce({_known_email(column)} IN (SELECT norm FROM gone), false) FROM {table}"
+                      for table, column in SERVICE_EMAIL_TABLES.items())}
+)
+SELECT table_name, count(*) FILTER (NOT removed) AS kept, count(*) FILTER (removed) AS removed FROM judged GROUP BY table_name
+"""
+
 REFERENCE_SQL = {
     "account_base": ACCOUNT_BASE_SQL,
     "account_export_rejects": ACCOUNT_EXPORT_REJECTS_SQL,
@@ -718,4 +887,13 @@ REFERENCE_SQL = {
     "sign_in_retention": SIGN_IN_RETENTION_SQL,
     "last_login_audit": LAST_LOGIN_AUDIT_SQL,
     "account_last_login_stream": ACCOUNT_LAST_LOGIN_SQL,
+    "service_uses": SERVICE_USES_SQL,
+    "service_next_steps": SERVICE_NEXT_STEPS_SQL,
+    "service_use_concentration": SERVICE_USE_CONCENTRATION_SQL,
+    "accounts_created_for_service": ACCOUNTS_CREATED_FOR_SERVICE_SQL,
+    "return_by_months_away": RETURN_BY_MONTHS_AWAY_SQL,
+    "dormant_return_alerts_stream": DORMANT_RETURN_ALERTS_SQL,
+    "account_history_run": ACCOUNT_HISTORY_SQL,
+    "former_email_matches": FORMER_EMAIL_MATCHES_SQL,
+    "dormant_account_purge_run": DORMANT_ACCOUNT_PURGE_SQL,
 }

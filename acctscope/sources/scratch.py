@@ -14,12 +14,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 class ScratchTable:
     """A table written once, read through ``rows`` and deleted when it is no longer needed."""
 
-    def __init__(self, df: DataFrame, label: str):
+    def __init__(self, df: DataFrame, label: str, *folders: str):
+        """``folders`` are columns whose values get a folder each, so that one value is read alone."""
         self.spark, self.path = df.sparkSession, new_folder(df.sparkSession, label)
-        df.write.parquet(self.path)
+        df.write.partitionBy(*folders).parquet(self.path)
         self.rows = self.spark.read.schema(df.schema).parquet(self.path)
 
     def delete(self) -> None:

@@ -9,6 +9,8 @@ That key survives shuffles and makes keep-first deterministic.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,15 @@ def read_table(spark: SparkSession, root: str, name: str, ordered: bool = False)
     return with_row_order(df) if ordered else df
 
 
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """Short text that changes when the files of a stored table, their sizes or times change."""
+    files = spark.read.parquet(table_path(root, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    ).distinct()
+    content = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr((root, *map(str, content))).encode()).hexdigest()[:16]
+
+
 def row_order_key() -> Column:
     return F.struct(
         F.col("_metadata.file_path").alias("file"),

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from acctscope.session import shared_dir
-from acctscope.sources.tables import table_path, table_schema, with_row_order
+from acctscope.sources.tables import table_schema, table_version, with_row_order
 
 
 def read_table_stream(
@@ -41,9 +38,4 @@ def stream_folder(spark: SparkSession, label: str, root: str, name: str) -> str:
     It is named by the table's files, their sizes and times: a stopped run
     is resumed, and a replaced table starts a new stream.
     """
-    files = spark.read.parquet(table_path(root, name)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    ).distinct()
-    content = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
-    key = hashlib.sha256(repr((root, *map(str, content))).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/streams/{label}-{key}"
+    return f"{shared_dir(spark)}/streams/{label}-{table_version(spark, root, name)}"

@@ -10,9 +10,22 @@ import os
 
 import pytest
 
-from acctscope.plans import accounts, adoption, extracts, jobs, quality, sign_ins, snapshots, usage
+from acctscope.plans import (
+    absences,
+    account_history,
+    accounts,
+    adoption,
+    extracts,
+    jobs,
+    purge,
+    quality,
+    service_history,
+    sign_ins,
+    snapshots,
+    usage,
+)
 from acctscope.plans.reference_sql import REFERENCE_SQL
-from acctscope.streaming import last_logins
+from acctscope.streaming import dormant_returns, last_logins
 
 from tests.compare import assert_same, duckdb_over, rows_of_duckdb, rows_of_spark
 
@@ -77,6 +90,15 @@ REPORTS = {
     "sign_in_retention": sign_ins.sign_in_retention,
     "last_login_audit": sign_ins.last_login_audit,
     "account_last_login_stream": last_logins.account_last_login_stream,
+    "service_uses": service_history.service_uses,
+    "service_next_steps": service_history.service_next_steps,
+    "service_use_concentration": service_history.service_use_concentration,
+    "accounts_created_for_service": service_history.accounts_created_for_service,
+    "return_by_months_away": absences.return_by_months_away,
+    "dormant_return_alerts_stream": dormant_returns.dormant_return_alerts_stream,
+    "account_history_run": account_history.account_history_run,
+    "former_email_matches": account_history.former_email_matches,
+    "dormant_account_purge_run": purge.dormant_account_purge_run,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
