@@ -103,52 +103,41 @@ def active_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return active_by_snapshot_frame(snapshot_rows(_snapshots(spark, root)))
 
 
-def snapshot_account_churn(spark: SparkSession, root: str) -> DataFrame:
+def snapshot_account_churn_frame(rows: DataFrame) -> DataFrame:
     """Accounts added to and missing from each export compared with the one before.
 
-    The ordered list of snapshot dates is an aggregate of a few rows (one per
-    export file); it is joined back by broadcast, bounded by the file count.
-    For each account, ``lag``/``lead`` over its own snapshots tell whether it
-    was present in the previous / next export.
+    Each account's rows are counted by their date and the date of the export
+    that held the account before. These counts, at most one for each pair of
+    exports, tell how many accounts two neighbouring exports share; the rest
+    were added or removed.
     """
-    rows = snapshot_rows(_snapshots(spark, root)).select("snapshot_date", "user_id")
-    dates = rows.select("snapshot_date").distinct()
-    order = Window.orderBy("snapshot_date")
-    dates = dates.select(
-        "snapshot_date",
-        F.lag("snapshot_date").over(order).alias("previous_date"),
-        F.lead("snapshot_date").over(order).alias("next_date"),
-    )
     history = Window.partitionBy("user_id").orderBy("snapshot_date")
-    marked = rows.join(F.broadcast(dates), "snapshot_date").select(
-        "snapshot_date",
-        "previous_date",
-        "next_date",
-        F.lag("snapshot_date").over(history).alias("_seen_before"),
-        F.lead("snapshot_date").over(history).alias("_seen_after"),
+    pairs = rows.where("snapshot_date IS NOT NULL").select(
+        "snapshot_date", F.lag("snapshot_date").over(history).alias("before")
+    ).groupBy("snapshot_date", "before").agg(F.count("*").alias("accounts"))
+    exports = pairs.groupBy("snapshot_date").agg(
+        F.sum("accounts").alias("accounts"),
+        F.collect_list(F.struct("before", "accounts")).alias("pairs"),
     )
-    added = marked.where(
-        F.col("previous_date").isNotNull()
-        & (F.col("_seen_before").isNull() | (F.col("_seen_before") != F.col("previous_date")))
-    ).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("added"))
-    removed = marked.where(
-        F.col("next_date").isNotNull()
-        & (F.col("_seen_after").isNull() | (F.col("_seen_after") != F.col("next_date")))
-    ).groupBy(F.col("next_date").alias("snapshot_date")).agg(F.count(F.lit(1)).alias("removed"))
-    report = (
-        dates.where(F.col("previous_date").isNotNull())
-        .select("snapshot_date", "previous_date")
-        .join(added, "snapshot_date", "left")
-        .join(removed, "snapshot_date", "left")
+    order = Window.orderBy("snapshot_date")  # one row per export
+    compared = exports.select(
+        "snapshot_date", "accounts", "pairs", F.lag("snapshot_date").over(order).alias("previous_date"),
+        F.lag("accounts").over(order).alias("previous_accounts"),
+    ).where("previous_date IS NOT NULL")
+    shared = F.aggregate(
+        F.filter("pairs", lambda p: p["before"] == F.col("previous_date")), F.lit(0).cast("long"), lambda n, p: n + p["accounts"]
     )
-    return report.select(
-        "snapshot_date",
-        "previous_date",
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
+    return compared.select(
+        "snapshot_date", "previous_date", (F.col("accounts") - shared).alias("added"),
+        (F.col("previous_accounts") - shared).alias("removed"),
     )
 
 
+def snapshot_account_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that appear in and disappear from each stored export."""
+    return snapshot_account_churn_frame(account_histories(spark, root))
+
+
 def export_vs_last_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose login in the current export is earlier than, or missing against,
     the latest stored export."""
