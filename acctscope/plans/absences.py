@@ -52,16 +52,17 @@ def return_by_months_away_frame(export: DataFrame, log: DataFrame, as_of=DEFAULT
     counts = last.groupBy(F.col("last").alias("months_away")).agg(
         F.count("*").alias("ended"), F.count_if(F.coalesce("returned", F.lit(False))).alias("returned")
     )
-    months = counts.agg(F.max("months_away").alias("most")).where("most IS NOT NULL").select(
-        F.explode(F.sequence(F.lit(0), "most")).alias("months_away")
-    )
-    later = Window.orderBy(F.desc("months_away"))  # one row per month
-    rates = months.join(counts, "months_away", "left").select(
-        "months_away", F.sum(F.coalesce("ended", F.lit(0))).over(later).alias("away"),
-        F.coalesce("returned", F.lit(0).cast("long")).alias("returned"),
+    # Months in which no absence ended have as many going on as the next one in which some did.
+    months = Window.orderBy("months_away")  # one row per month
+    filled = counts.select(
+        F.col("months_away").alias("last"), "returned", F.sum("ended").over(Window.orderBy(F.desc("months_away"))).alias("away"),
+        F.coalesce(F.lag("months_away").over(months) + 1, F.lit(0)).alias("first"),
+    ).select("*", F.explode(F.sequence("first", "last")).alias("months_away"))
+    rates = filled.select(
+        "months_away", "away", F.when(F.col("months_away") == F.col("last"), F.col("returned")).otherwise(0).alias("returned")
     ).withColumn("percent_returned", ratio("returned", "away"))
     return rates.withColumn(
-        "percent_still_away", F.product(1 - F.col("percent_returned")).over(Window.orderBy("months_away"))
+        "percent_still_away", F.product(1 - F.col("percent_returned")).over(months)
     )
 
 
