@@ -13,7 +13,6 @@ from acctscope.plans import absences
 from acctscope.plans.absences import (
     account_habits,
     forecast_quality,
-    forecast_returns,
     return_by_months_away_frame,
     return_forecast_job,
 )
