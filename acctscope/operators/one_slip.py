@@ -1,10 +1,15 @@
 """Find texts that differ by one character inserted, deleted or replaced.
 
 Every text also stands for its forms with one character left out. Two texts
-are one slip apart exactly if one equals such a form of the other, or if both
-give the same form by leaving out the same place. Joining on hashes of these
-forms finds all pairs without comparing every text with every other; the few
-pairs with equal hashes by chance are removed by an exact comparison.
+one slip apart share exactly one form: the shorter text itself, or what both
+are without the replaced character. Joining on hashes of these forms finds all
+pairs without comparing every text with every other. Other pairs that share a
+form, such as swapped neighbours, are removed by an exact comparison.
+
+A text has as many forms as characters, so the forms carry a hash of their text
+and not the text itself. Both sides are sorted and merged: Spark takes their
+size for that of the texts, and would otherwise collect all forms of one side
+on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -13,17 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _forms(text: str, whole: str, shortened: str) -> Column:
-    """Hashes of ``text`` as a whole, and of its forms with one character left out.
-
-    ``whole`` and ``shortened`` mark the two kinds, so that the whole texts of one
-    side only meet the shortened ones of the other.
-    """
+def _forms(text: str) -> Column:
+    """Hashes of ``text`` as a whole, and of its forms with one character left out."""
     places = F.sequence(F.lit(1), F.char_length(text))
     without = lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.char_length(text)))
-    replaced = F.transform(places, lambda i: F.xxhash64(i, without(i)))
-    deleted = F.array_distinct(F.transform(places, lambda i: F.xxhash64(F.lit(shortened), without(i))))
-    return F.concat(F.array(F.xxhash64(F.lit(whole), F.col(text))), deleted, replaced)
+    return F.concat(F.array(F.xxhash64(text)), F.array_distinct(F.transform(places, lambda i: F.xxhash64(without(i)))))
 
 
 def one_slip_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -32,7 +31,11 @@ def one_slip_pairs(left: DataFrame, right: DataFrame, left_text: str, right_text
     The texts of each side are unique and not empty, and the columns of both
     sides have different names.
     """
-    pairs = left.withColumn("_form", F.explode(_forms(left_text, "left", "right"))).join(
-        right.withColumn("_form", F.explode(_forms(right_text, "right", "left"))), "_form"
+    left, right = left.withColumn("_left", F.xxhash64(left_text)), right.withColumn("_right", F.xxhash64(right_text))
+    pairs = (
+        left.select("_left", F.explode(_forms(left_text)).alias("_form")).hint("merge")
+        .join(right.select("_right", F.explode(_forms(right_text)).alias("_form")), "_form")
+        .where("_left != _right").select("_left", "_right")
     )
-    return pairs.drop("_form").where(F.levenshtein(left_text, right_text, 1) == 1)
+    found = pairs.join(left, "_left").join(right, "_right").drop("_left", "_right")
+    return found.where(F.levenshtein(left_text, right_text, 1) == 1)

@@ -41,6 +41,14 @@ def test_equals_comparing_all_pairs(spark):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_forms_are_never_broadcast(spark):
+    emails = spark.createDataFrame([("ann@x.nz", True), ("anne@x.nz", False)], "email string, has_account boolean")
+    frame = mistyped_email_frame(emails)
+    joins = [line for line in frame._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert all("SortMergeJoin" in line for line in joins if "_form" in line) and any("_form" in line for line in joins)
+    assert [tuple(r) for r in frame.collect()] == [("anne@x.nz", "ann@x.nz", False)]
+
+
 def test_matches_in_the_tables(spark, data_dir):
     found = mistyped_email_matches(spark, f"{data_dir}/odd")
     plain = found.where("octet_length(email) = char_length(email)"
