@@ -63,8 +63,8 @@ def snapshot_long(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def login_regressions_frame(rows: DataFrame) -> DataFrame:
-    """Pairs of consecutive snapshots of an account where the login goes back or vanishes."""
+def login_steps_frame(rows: DataFrame) -> DataFrame:
+    """Every snapshot of an account with the one before; ``kind`` says if the login goes back or vanishes."""
     history = Window.partitionBy("user_id").orderBy("snapshot_date")
     paired = rows.select(
         "user_id",
@@ -79,7 +79,12 @@ def login_regressions_frame(rows: DataFrame) -> DataFrame:
         .when(F.col("to_login").isNull(), F.lit("vanished"))
         .when(F.col("to_login") < F.col("from_login"), F.lit("backwards"))
     )
-    return paired.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    return paired.withColumn("kind", kind)
+
+
+def login_regressions_frame(rows: DataFrame) -> DataFrame:
+    """Pairs of consecutive snapshots of an account where the login goes back or vanishes."""
+    return login_steps_frame(rows).where(F.col("kind").isNotNull())
 
 
 def login_regressions(spark: SparkSession, root: str) -> DataFrame:

@@ -6,12 +6,13 @@ import os
 import tempfile
 import time
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from acctscope.plans import accounts, extracts, snapshots
 from acctscope.streaming.first_seen import read_first_seen, start_first_seen
-from acctscope.streaming.login_alerts import alerts_from_files
+from acctscope.streaming.login_alerts import alerts_from_files, read_alerts, start_login_alerts
 from acctscope.streaming.monthly import start_monthly_counts
 from acctscope.streaming.sources import read_table_stream
 
@@ -90,6 +91,26 @@ def test_login_alert_stream_equals_regressions(spark, data_dir):
     assert_same(rows_of_spark(got, cols), rows_of_spark(expected, cols), "alerts")
 
 
+def test_login_alerts_carry_one_row_per_account_to_the_next_batch(spark, tmp_path):
+    # Accounts made up for this test: b is missing from the second export, which is delivered again at the end.
+    exports = [
+        ("2021-09-01", {"a": "20210801", "b": "20210802"}), ("2022-01-04", {"a": None}),
+        ("2022-04-01", {"a": "20220301", "b": "20210701"}), ("2022-01-04", {"a": None}),
+    ]
+    for i, (day, logins) in enumerate(exports):
+        rows = [(f"AllUsers-{day}.csv", user, f"{user}@x.nz", "20200101000000.0Z", login and f"{login}000000.0Z") for user, login in logins.items()]
+        columns = ["source", "user_id", "email", "created_date", "last_login"]
+        table = pa.table({c: pa.array([r[n] for r in rows], pa.string()) for n, c in enumerate(columns)})
+        _write_chunks(table, str(tmp_path / "feed"), [len(rows)], start=i)
+    sink = str(tmp_path / "sink")
+    feed = read_table_stream(spark, str(tmp_path / "feed"), "account_snapshots", files_per_batch=1, pattern="*.parquet")
+    start_login_alerts(feed, sink, str(tmp_path / "checkpoint")).awaitTermination()
+    found = [(r.user_id, str(r.from_snapshot), str(r.to_snapshot), r.kind) for r in read_alerts(spark, sink).collect()]
+    assert sorted(found) == [("a", "2021-09-01", "2022-01-04", "vanished"), ("b", "2021-09-01", "2022-04-01", "backwards")]
+    carried = spark.read.parquet(sink).where("latest").groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, carried)) == [(0, 2), (1, 2), (2, 2), (3, 2)]
+
+
 def test_streams_read_a_folder_of_part_files(spark, data_dir, tmp_path):
     from acctscope.plans import accounts, extracts
     from acctscope.streaming import first_seen, monthly
