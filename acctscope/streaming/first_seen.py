@@ -10,7 +10,6 @@ no email is lost or emitted twice, and an emitted row is never replaced.
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from acctscope.plans.extracts import rates_rows
 from acctscope.streaming.sources import read_table_stream, stream_folder
 
 BATCH_COLUMN = "batch_id"
+FILES_PER_BATCH = 64  # each batch reads the emails of all earlier ones
 
 
 def _emitted_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
@@ -33,6 +33,11 @@ def _emitted_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame
     return seen.where(F.col(BATCH_COLUMN) < batch_id).select("email")
 
 
+def _not_in(first: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``first`` with a new email; sorted and merged, as a broadcast would take all of ``seen`` to the driver."""
+    return first.join(seen.hint("merge"), first["email"].eqNullSafe(seen["email"]), "left_anti")
+
+
 def start_first_seen(
     rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -43,7 +48,7 @@ def start_first_seen(
         first = keep_first(rates_rows(batch), "email")
         seen = _emitted_before(spark, sink, batch_id)
         if seen is not None:
-            first = first.join(seen, first["email"].eqNullSafe(seen["email"]), "left_anti")
+            first = _not_in(first, seen)
         (
             first.withColumn(BATCH_COLUMN, F.lit(batch_id))
             .write.mode("overwrite")
@@ -65,6 +70,6 @@ def rates_stream_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Stream the rates extract of ``root`` to completion and return the first row per email."""
     base = stream_folder(spark, "rates_first_seen", root, "rates_extract")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
-    rows = read_table_stream(spark, root, "rates_extract", files_per_batch=1, ordered=True)
+    rows = read_table_stream(spark, root, "rates_extract", files_per_batch=FILES_PER_BATCH, ordered=True)
     start_first_seen(rows, sink, checkpoint).awaitTermination()
     return read_first_seen(spark, sink)

@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from acctscope.plans import accounts, extracts, snapshots
+from acctscope.streaming import first_seen, monthly
 from acctscope.streaming.first_seen import read_first_seen, start_first_seen
 from acctscope.streaming.login_alerts import alerts_from_files, read_alerts, start_login_alerts
 from acctscope.streaming.monthly import start_monthly_counts
-from acctscope.streaming.sources import read_table_stream
+from acctscope.streaming.sources import read_table_stream, stream_folder
 
 from tests.compare import assert_same, rows_of_spark
 
@@ -112,9 +113,6 @@ def test_login_alerts_carry_one_row_per_account_to_the_next_batch(spark, tmp_pat
 
 
 def test_streams_read_a_folder_of_part_files(spark, data_dir, tmp_path):
-    from acctscope.plans import accounts, extracts
-    from acctscope.streaming import first_seen, monthly
-
     root = str(tmp_path)
     for name in ("rates_extract", "account_export"):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
@@ -122,3 +120,10 @@ def test_streams_read_a_folder_of_part_files(spark, data_dir, tmp_path):
     assert sorted(map(str, emails)) == sorted(map(str, extracts.rates_first_by_email(spark, root).select("email").collect()))
     counts = monthly.monthly_creations_stream(spark, root).collect()
     assert sorted(map(str, counts)) == sorted(map(str, accounts.monthly_creations(spark, root).select("created_month", "Count").collect()))
+
+
+def test_emails_of_earlier_batches_are_not_broadcast(spark):
+    first, seen = (spark.createDataFrame([(e,) for e in emails], "email string") for emails in ((None, "a", "b"), (None, "b")))
+    new = first_seen._not_in(first, seen)
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert [r.email for r in new.collect()] == ["a"]
