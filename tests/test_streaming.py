@@ -127,3 +127,11 @@ def test_emails_of_earlier_batches_are_not_broadcast(spark):
     new = first_seen._not_in(first, seen)
     assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
     assert [r.email for r in new.collect()] == ["a"]
+
+
+def test_part_files_are_counted_in_one_batch(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/account_export.parquet")
+    lines.repartition(5).write.parquet(f"{tmp_path}/account_export.parquet")
+    monthly.monthly_creations_stream(spark, str(tmp_path))
+    base = stream_folder(spark, "monthly_creations", str(tmp_path), "account_export").removeprefix("file:")
+    assert [name for name in os.listdir(f"{base}/checkpoint/commits") if name.isdigit()] == ["0"]
