@@ -21,6 +21,7 @@ from acctscope.plans import snapshots
 from acctscope.plans.jobs import publish, publish_profile, publish_usage
 from acctscope.plans.quality import EMAIL_COLUMNS
 from acctscope.sources.files import FILE, MISSING, read_delivered, without_headers
+from acctscope.sources.scratch import ScratchTable
 from acctscope.sources.tables import ROW_ORDER, TABLES
 
 # Tables delivered as a folder of files: the folder, and the column that names a row's file.
@@ -67,6 +68,11 @@ def delivery_job(spark: SparkSession, delivery: str, output_dir: str, as_of=DEFA
     publish_profile(tables["account_export"], out, as_of)
     publish_usage(tables, out, as_of)
     exports = snapshots.snapshot_rows(tables["account_snapshots"].repartition("user_id"))
-    publish(snapshots.login_regressions_frame(exports), f"{out}/login_regressions")
-    publish(snapshots.active_by_snapshot_frame(exports), f"{out}/active_by_snapshot")
+    # Both reports need each account's exports without copies, which are sorted out once.
+    steps = ScratchTable(snapshots.login_steps_frame(exports, "created_text"), "login-steps")
+    publish(steps.rows.where("kind IS NOT NULL").drop("created_text"), f"{out}/login_regressions")
+    publish(snapshots.active_by_snapshot_frame(steps.rows.select(
+        F.col("to_snapshot").alias("snapshot_date"), "created_text", F.col("to_login").alias("last_login_date")
+    )), f"{out}/active_by_snapshot")
+    steps.delete()
     return files

@@ -37,11 +37,12 @@ def account_histories(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """Distinct (snapshot_date, user_id) rows with email, created text and login date.
 
-    Rows equal in (source, user_id) are copies, so one row per key is kept.
+    Rows equal in (source, user_id) are copies, so one row per key is kept. They
+    come sorted by account and date, as steps along an account's history need them.
     """
     return (
         snapshots.withColumn("snapshot_date", snapshot_date_of("source"))
-        .dropDuplicates(["snapshot_date", "user_id"])
+        .dropDuplicates(["user_id", "snapshot_date"])
         .select(
             "snapshot_date",
             "user_id",
@@ -63,8 +64,11 @@ def snapshot_long(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def login_steps_frame(rows: DataFrame) -> DataFrame:
-    """Every snapshot of an account with the one before; ``kind`` says if the login goes back or vanishes."""
+def login_steps_frame(rows: DataFrame, *more: str) -> DataFrame:
+    """Every snapshot of an account with the one before; ``kind`` says if the login goes back or vanishes.
+
+    ``more`` names further columns of ``rows`` to keep.
+    """
     history = Window.partitionBy("user_id").orderBy("snapshot_date")
     paired = rows.select(
         "user_id",
@@ -73,6 +77,7 @@ def login_steps_frame(rows: DataFrame) -> DataFrame:
         F.col("snapshot_date").alias("to_snapshot"),
         F.lag("last_login_date").over(history).alias("from_login"),
         F.col("last_login_date").alias("to_login"),
+        *more,
     )
     kind = (
         F.when(F.col("from_login").isNull() | F.col("from_snapshot").isNull(), F.lit(None))

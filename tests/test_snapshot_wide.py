@@ -20,3 +20,8 @@ def test_snapshot_wide(spark, data_dir):
     assert_same(spark_rows, ref, "snapshot_wide")
     assert df.select("user_id").distinct().count() == df.count()
     assert df.where(F.col("user_id").isNull()).count() <= 1
+
+
+def test_histories_are_sorted_once(spark, data_dir):
+    plan = snapshots.login_regressions(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Sort [") == 1
