@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctscope.sources.scratch import ScratchTable
+from acctscope.sources.scratch import ScratchTable, bucketed
 
 
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,17 +17,17 @@ def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, bucket_key: str | None = None) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Later steps then read files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost. With ``bucket_key``, joins by that column don't move the rows.
     """
     conf = df.sparkSession.conf
     usual = conf.get(BATCH_BYTES)
     conf.set(BATCH_BYTES, "8m")
     try:
-        return ScratchTable(df, label).rows
+        return bucketed(df, label, bucket_key) if bucket_key else ScratchTable(df, label).rows
     finally:
         conf.set(BATCH_BYTES, usual)
 

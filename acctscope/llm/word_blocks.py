@@ -37,6 +37,15 @@ def unpack(data: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype)
 
 
+def pack_places(values: np.ndarray) -> bytes:
+    """Small numbers, with all lowest bytes first, which packs them tighter."""
+    return pack(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
+
+
+def unpack_places(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(unpack(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The byte strings at the given spans as an Arrow text column."""
     lengths = ends - starts
@@ -47,10 +56,13 @@ def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
 
 
 class BlockWriter:
-    """Collects texts and gives one block row for them."""
+    """Collects texts and gives one block row for them.
+
+    ``ranked``: frequent words get small numbers, and ``places`` is read with ``unpack_places``.
+    """
 
-    def __init__(self, spans: Spans, table: np.ndarray):
-        self.spans, self.table = spans, table
+    def __init__(self, spans: Spans, table: np.ndarray, ranked: bool = False):
+        self.spans, self.table, self.ranked = spans, table, ranked
         self.clear()
 
     def clear(self) -> None:
@@ -81,13 +93,16 @@ class BlockWriter:
         known = np.concatenate([keys for keys, _ in self.texts])
         words = pa.concat_arrays([text for _, text in self.texts]).take(pa.array(np.argsort(known)))
         places = np.searchsorted(self.known, hashes).astype(np.uint32)
+        if self.ranked:
+            order = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
+            places, words = np.argsort(order).astype(np.uint32)[places], words.take(pa.array(order))
         counts = np.bincount(places[counted], minlength=len(words))
         whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         columns = {
             "block": pa.array([uuid.uuid4().int >> 65], pa.int64()),
             "rows": pa.array([pack(np.concatenate(self.rows))], pa.binary()),
             "sizes": pa.array([pack(sizes)], pa.binary()),
-            "places": pa.array([pack(places)], pa.binary()),
+            "places": pa.array([(pack_places if self.ranked else pack)(places)], pa.binary()),
             "words": whole(words),
             "counts": whole(pa.array(counts, pa.int64())),
         }
@@ -95,15 +110,19 @@ class BlockWriter:
         return pa.RecordBatch.from_pydict(columns)
 
 
-def word_blocks(docs: DataFrame, spans: Spans, table: np.ndarray, label: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def word_blocks(
+    docs: DataFrame, spans: Spans, table: np.ndarray, label: str, block_bytes: int = BLOCK_BYTES, ranked: bool = False
+) -> DataFrame:
     """Stored blocks of ``docs``, which has the columns row (long), text and counted (boolean).
 
     ``spans`` finds the words in bytes to which ``table`` has been applied.
     ``counts`` in the result holds how often each word stands in counted rows.
+    ``ranked`` blocks take less disk: see ``BlockWriter``, and they are stored in
+    buckets by block, so that joins by block leave them where they are.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = BlockWriter(spans, table)
+        writer = BlockWriter(spans, table, ranked)
         for batch in batches:
             step = max(1, int(len(batch) * block_bytes / 4 / max(1, batch.nbytes)))
             for at in range(0, len(batch), step):
@@ -114,7 +133,8 @@ def word_blocks(docs: DataFrame, spans: Spans, table: np.ndarray, label: str, bl
         if writer.rows:
             yield writer.block()
 
-    return stored(docs.select("row", "text", "counted").mapInArrow(blocks, BLOCK_SCHEMA), label)
+    found = docs.select("row", "text", "counted").mapInArrow(blocks, BLOCK_SCHEMA)
+    return stored(found, label, "block") if ranked else stored(found, label)
 
 
 def block_words(blocks: DataFrame) -> DataFrame:

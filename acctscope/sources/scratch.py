@@ -37,3 +37,15 @@ class ScratchTable:
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so that later steps don't repeat its work."""
     return ScratchTable(df, label).rows
+
+
+def bucketed(df: DataFrame, label: str, key: str) -> DataFrame:
+    """``df`` written to the shared folder in buckets by ``key``, so that joins and groups by it don't shuffle it."""
+    spark = df.sparkSession
+    path = new_folder(spark, label)
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).option("compression", "zstd").saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files of a table with a path stay
+    return rows

@@ -75,6 +75,23 @@ def test_pieces_of_a_very_long_word(spark):
     assert [r.ids for r in found] == [library.encode(word)]
 
 
+def test_stored_texts_are_not_shuffled_to_their_ids(spark):
+    vocabulary = Vocabulary.load(model("piece_bpe_32k.model"), by_merges=True)
+    plan = encode_documents(documents(spark), vocabulary)._jdf.queryExecution().executedPlan().toString()
+    # Only the words' ids move to the blocks of texts.
+    assert plan.count("Exchange hashpartitioning(block#") == 1
+
+
+def test_merge_whose_turn_comes_late(spark):
+    # An invented vocabulary whose best piece needs a worse one first.
+    pieces = ["a", "b", "c", "abc", "ab", *(f"<0x{b:02X}>" for b in range(256))]
+    scores = [-9.0, -9.0, -9.0, -1.0, -2.0, *([0.0] * 256)]
+    vocabulary = Vocabulary(pieces, scores, {b: 5 + b for b in range(256)}, by_merges=True)
+    words = spark.createDataFrame([("abc", 1), ("cab", 2), ("abz", 3), ("abc" * 30, 4)], "word string, number int")
+    found = {r.number: r.ids for r in encode_words(words, vocabulary).collect()}
+    assert found == {1: [3], 2: [2, 4], 3: [4, 5 + ord("z")], 4: [3] * 30}
+
+
 def test_best_path_of_a_unigram_vocabulary(spark):
     # An invented vocabulary in which the longest piece isn't on the best path.
     pieces = ["a", "b", "ab", "abc", "c", "bc", *(f"<0x{b:02X}>" for b in range(256))]
